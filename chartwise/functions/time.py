@@ -13,10 +13,13 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _epoch() -> Column:
+    return F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,14 +30,14 @@ def _ntz(c: Column | str) -> Column:
 
 def micros_since_epoch(ts: Column | str) -> Column:
     """Microseconds from 1970-01-01 00:00 to ``ts`` (zone-free)."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, _ntz(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), _ntz(ts))
 
 
 def hour_bucket(ts: Column | str) -> Column:
     """``ts`` truncated to the start of its hour, as ``timestamp_ntz``."""
     us = micros_since_epoch(ts)
     floored = us - F.pmod(us, F.lit(_MICROS_PER_HOUR))
-    return F.timestamp_add("MICROSECOND", floored, _EPOCH)
+    return F.timestamp_add("MICROSECOND", floored, _epoch())
 
 
 def hour_index(ts: Column | str) -> Column:
@@ -49,7 +52,7 @@ def hour_index(ts: Column | str) -> Column:
 
 def hour_from_index(idx: Column | str) -> Column:
     """Inverse of :func:`hour_index`."""
-    return F.timestamp_add("HOUR", _col(idx), _EPOCH)
+    return F.timestamp_add("HOUR", _col(idx), _epoch())
 
 
 def day_index(d: Column | str) -> Column:
