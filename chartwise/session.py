@@ -37,15 +37,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut long lineages by checkpointing into this folder; it must be on
-    storage every executor can reach. It is read from the session and never
-    invented here.
+    storage every executor can reach. It is read from the session (or the
+    folder already given to the SparkContext) and never invented here.
     """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

@@ -30,8 +30,9 @@ def spark():
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     session.conf.set("chartwise.output.dir", f"{scratch}/out")
     yield session
 
