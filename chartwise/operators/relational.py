@@ -10,11 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
+# Largest side, in rows, that is ever marked for broadcast (tens of MB for the
+# narrow key tables it is used on).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Persist ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
+
+    The size is counted, not estimated; a larger input is returned
+    (persisted) unmarked, and the join falls back to a shuffle join with
+    adaptive skew handling. Persisted data is recomputed from its lineage if
+    an executor is lost.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   last: bool) -> DataFrame:
     keys = list(keys)

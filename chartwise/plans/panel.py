@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from chartwise import config as cfg
 from chartwise.functions.scalar import composite_key
 from chartwise.functions.time import elapsed_hours, hour_bucket, hour_index
-from chartwise.operators.relational import key_violations, top_n_per_key
+from chartwise.operators.relational import broadcast_if_small, key_violations, top_n_per_key
 from chartwise.operators.timeseries import densify_fill_one_step, rolling_stats
 from chartwise.plans._io import output_path, tables
 from chartwise.plans.cohort import cohort_from
@@ -62,7 +62,8 @@ def cohort_vitals(cohort: DataFrame, chartevents: DataFrame,
                 .select("stay_id", "charttime", "itemid", "valuenum"))
     routed = [F.when(F.col("itemid").isin(list(codes[k])), v).alias(_READING_NAMES[k])
               for k in VITALS]
-    return (readings.join(cohort.select(*COHORT_COLS), "stay_id", "inner")
+    stays = broadcast_if_small(cohort.select(*COHORT_COLS))
+    return (readings.join(stays, "stay_id", "inner")
             .select(*COHORT_COLS, "charttime", hour_bucket("charttime").alias("hour_bucket"),
                     *routed))
 
@@ -102,23 +103,29 @@ def _hourly_stats(vitals: DataFrame) -> DataFrame:
                  F.min(c).alias(f"min_{k}"), F.max(c).alias(f"max_{k}")]
     # The cohort columns are constant per stay; max() carries them through.
     carried = [F.max(c).alias(c) for c in COHORT_COLS if c != "stay_id"]
-    return vitals.groupBy("stay_id", "hour_bucket").agg(*carried, *aggs)
+    # Shuffle on (stay, hour), never on the stay alone: a stay with a large
+    # share of the readings is spread over its hours.
+    return (vitals.repartition("stay_id", "hour_bucket")
+            .groupBy("stay_id", "hour_bucket").agg(*carried, *aggs))
 
 
 def _with_onset(panel: DataFrame) -> DataFrame:
     """Add ``sepsis_flag`` and ``hours_to_sepsis`` relative to the onset hour.
 
     Onset is the stay's first hour with ``is_sepsis``; as the flag is constant
-    per stay, septic stays start at their first charted hour.
+    per stay, septic stays start at their first charted hour. The minimum is
+    a window over the stay's hourly rows (at most one row per hour and SOFA
+    score), and the stay partitioning it creates is reused by every
+    per-stay window downstream.
     """
-    onsets = (panel.where(F.col("is_sepsis")).groupBy("stay_id")
-              .agg(F.min("hour_bucket").alias("_onset")))
+    onset = F.min(F.when(F.col("is_sepsis"), F.col("hour_bucket"))).over(
+        Window.partitionBy("stay_id"))
+    with_onset = panel.withColumn("_onset", onset)
     flag = (F.when(F.col("_onset").isNull(), F.lit(-1))
             .when(F.col("hour_bucket") < F.col("_onset"), F.lit(0)).otherwise(F.lit(1)))
     hours = F.when(F.col("_onset").isNull(), F.lit(-1.0)).otherwise(
         elapsed_hours("_onset", "hour_bucket"))
-    return (panel.join(onsets, "stay_id", "left")
-            .withColumn("sepsis_flag", flag.cast("int"))
+    return (with_onset.withColumn("sepsis_flag", flag.cast("int"))
             .withColumn("hours_to_sepsis", hours.cast("double"))
             .select(*PANEL_COLS))
 

@@ -21,6 +21,7 @@ eligible stays before any band join. :func:`temporal_shock_stays` answers
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +138,7 @@ def temporal_shock(excluded: DataFrame, shock_ev: DataFrame, band_hours: float =
     vasopressor and lactate times each within ±``band_hours`` of the
     hypotension time (so they may be twice the band apart)."""
     stays = excluded.select("stay_id").distinct()
-    ev = shock_ev.join(stays, "stay_id", "left_semi")
+    ev = shock_ev.join(stays, "stay_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     hypo = _kind(ev, "hypotension", "hypotension_time")
     vaso = _kind(ev, "vasopressor", "vasopressor_starttime")
     lact = _kind(ev, "lactate", "high_lactate_time")
@@ -155,7 +156,7 @@ def temporal_shock_stays(excluded: DataFrame, shock_ev: DataFrame,
     """Distinct (subject, stay) pairs meeting :func:`temporal_shock`'s test,
     found with two band semi-joins instead of the combinations."""
     stays = excluded.select("stay_id").distinct()
-    ev = shock_ev.join(stays, "stay_id", "left_semi")
+    ev = shock_ev.join(stays, "stay_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     hypo = _kind(ev, "hypotension", "hypotension_time")
     with_vaso = band_join(hypo, _kind(ev, "vasopressor", "vasopressor_starttime"), ["stay_id"],
                           "hypotension_time", "vasopressor_starttime", band_hours, band_hours,
@@ -182,9 +183,11 @@ def _eligible(t) -> DataFrame:
 
 
 def _excluded(t) -> DataFrame:
+    """Post-admission confirmed sepsis, persisted: several branches of the
+    shock queries read it."""
     confirmed = culture_confirmed_sepsis(
         _eligible(t), sepsis_evidence(t.sofa, t.sepsis3, t.microbiologyevents))
-    return exclude_on_admission(confirmed, t.icustays)
+    return exclude_on_admission(confirmed, t.icustays).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def run_adult_first_stays(spark: SparkSession, root: str) -> DataFrame:
