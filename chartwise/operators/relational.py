@@ -33,6 +33,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(kept) if kept.count() <= max_rows else kept
 
 
+def compact(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Persist ``df`` in about ``rows / rows_per_partition`` partitions.
+
+    Iterative learners run one Spark job per tree level; on a training table
+    of modest size, fewer, fuller partitions cut the per-task overhead of
+    every job, while a large table keeps one partition per
+    ``rows_per_partition`` rows.
+    """
+    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = base.count()
+    k = max(1, -(-n // rows_per_partition))
+    if k >= base.rdd.getNumPartitions():
+        return base
+    out = base.coalesce(k).persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    base.unpersist()
+    return out
+
+
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   last: bool) -> DataFrame:
     keys = list(keys)
