@@ -91,3 +91,26 @@ def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
     for c in value_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.sum(c).over(w))
     return out.drop("_bucket", *[f"_o_{c}" for c in value_cols])
+
+
+def bucketed_positions(df: DataFrame, keys: Sequence[str], order_col: str, bucket: Column,
+                       name: str = "position") -> DataFrame:
+    """0-based position of each row within ``keys`` in ``order_col`` order.
+
+    ``bucket`` must be non-decreasing in ``order_col`` (for dates, the day
+    number divided by a bucket width). Rows are ranked inside each
+    (keys, bucket) in parallel and shifted by the row count of the earlier
+    buckets of the same key, taken from a table with one row per
+    (keys, bucket). A long series is therefore ranked by many tasks.
+    """
+    keys = list(keys)
+    b = df.withColumn("_pb", bucket)
+    counts = b.groupBy(*keys, "_pb").agg(F.count(F.lit(1)).alias("_n"))
+    w_off = Window.partitionBy(*keys).orderBy("_pb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "_pb",
+                            F.coalesce(F.sum("_n").over(w_off), F.lit(0)).alias("_off"))
+    w = Window.partitionBy(*keys, "_pb").orderBy(order_col)
+    ranked = b.withColumn("_r", F.row_number().over(w) - 1)
+    return (ranked.join(offsets, keys + ["_pb"], "inner")
+            .withColumn(name, (F.col("_off") + F.col("_r")).cast("bigint"))
+            .drop("_pb", "_off", "_r"))

@@ -2,10 +2,13 @@
 supervised windows, chronological splits, scaling, folds and the
 persistence baselines every model is compared with.
 
-Every operator is per station: windows partition by ``station_id`` and
-order by date, so a station's series (one row per day) is the largest unit
-a task holds. Statistics fitted on a training split are small per-station
-tables joined back to the rows.
+No operator holds a whole station's series in one task. Day positions are
+ranked inside date buckets and shifted by per-bucket offsets; previous-day
+values come from an equi-join on (station, position - 1); sliding windows
+run over position blocks that carry a halo of the previous block's last
+rows; splits and folds are arithmetic on positions and per-station counts.
+Per-station statistics (counts, moments) are one row per station and are
+broadcast when their counted size allows.
 """
 
 from __future__ import annotations
@@ -18,9 +21,10 @@ from pyspark.sql import functions as F
 
 from chartwise import config as cfg
 from chartwise.functions.scalar import nan_to_null
-from chartwise.operators.ordering import hashed_positions
+from chartwise.functions.time import day_index
+from chartwise.operators.ordering import bucketed_positions, hashed_positions
 from chartwise.operators.quantiles import exact_medians
-from chartwise.operators.relational import null_profile
+from chartwise.operators.relational import broadcast_if_small, null_profile
 from chartwise.operators import stats
 from chartwise.plans._io import output_path, tables
 from chartwise.sources.sinks import replace_table
@@ -30,8 +34,15 @@ SERIES_COLS = ["station_id", "obs_date", "position", *MEASURES, "storm"]
 IMPUTED_COLS = ["station_id", "obs_date", *MEASURES, "storm"]
 
 
-def _station_order() -> Window:
-    return Window.partitionBy("station_id").orderBy("obs_date")
+# Width of the date buckets used to rank days (days per bucket) and of the
+# position blocks used for sliding windows (rows per block).
+DATE_BUCKET_DAYS = 1024
+POSITION_BLOCK_ROWS = 4096
+
+
+def _station_counts(df: DataFrame, name: str = "_n") -> DataFrame:
+    """Rows per station, marked for broadcast when the station count allows."""
+    return broadcast_if_small(df.groupBy("station_id").agg(F.count(F.lit(1)).alias(name)))
 
 
 def weather_daily_series(station_weather: DataFrame) -> DataFrame:
@@ -47,8 +58,8 @@ def weather_daily_series(station_weather: DataFrame) -> DataFrame:
                                    F.col("storm").cast("int").alias("storm"))
     days = clean.groupBy("station_id", "obs_date").agg(
         *[F.max(m).alias(m) for m in MEASURES], F.max("storm").alias("storm"))
-    return days.withColumn("position", (F.row_number().over(_station_order()) - 1)
-                           .cast("bigint")).select(*SERIES_COLS)
+    bucket = F.floor(day_index("obs_date") / DATE_BUCKET_DAYS)
+    return bucketed_positions(days, ["station_id"], "obs_date", bucket).select(*SERIES_COLS)
 
 
 def weather_null_profile(series: DataFrame) -> DataFrame:
@@ -87,15 +98,25 @@ def autocorrelation(imputed: DataFrame, max_lag: int = 100) -> DataFrame:
     return stats.autocorrelation(long, ["station_id", "measure"], "position", "value", max_lag)
 
 
-def _sequences(rows: DataFrame, size: int) -> DataFrame:
-    w = _station_order()
-    frame = w.rowsBetween(-size, -1)
+def _sequences(rows: DataFrame, size: int, block: int = POSITION_BLOCK_ROWS) -> DataFrame:
+    """Windows of the previous ``size`` rows, cut per position block.
+
+    Each block of ``block`` positions also receives the last ``size`` rows of
+    the block before it (the halo), so the windows of its first rows are
+    complete while a task holds one block.
+    """
     cells = F.array(*[F.col(m).cast("double") for m in MEASURES])
-    return (rows.withColumn("_cells", cells)
-            .withColumn("x", F.collect_list("_cells").over(frame))
-            .withColumn("_i", F.row_number().over(w) - 1)
-            .where(F.col("_i") >= size)
-            .select("station_id", F.col("obs_date").alias("target_date"), "x",
+    base = rows.select("station_id", "obs_date", "position", cells.alias("_cells"))
+    own_block = F.floor(F.col("position") / block)
+    in_next = F.pmod(F.col("position"), F.lit(block)) >= block - size
+    copies = F.explode(F.when(in_next, F.array(F.lit(False), F.lit(True)))
+                       .otherwise(F.array(F.lit(False))))
+    blocked = (base.withColumn("_halo", copies)
+               .withColumn("_block", F.when(F.col("_halo"), own_block + 1).otherwise(own_block)))
+    w = Window.partitionBy("station_id", "_block").orderBy("position")
+    return (blocked.withColumn("x", F.collect_list("_cells").over(w.rowsBetween(-size, -1)))
+            .where(~F.col("_halo") & (F.col("position") >= size))
+            .select("station_id", F.col("obs_date").alias("target_date"), "position", "x",
                     F.col("_cells").alias("y")))
 
 
@@ -103,33 +124,39 @@ def make_sequences(imputed: DataFrame, size: int = cfg.SEQUENCE_LENGTH) -> DataF
     """Per station, one sample per day with at least ``size`` earlier rows:
     ``x`` holds the previous ``size`` rows (oldest first) of the six
     measures and ``y`` the current row."""
-    return _sequences(imputed, size)
+    return _sequences(imputed, size).drop("position")
 
 
 def chronological_split(series: DataFrame, fraction: float = cfg.TRAIN_FRACTION) -> DataFrame:
-    """Per station, the first ``floor(fraction * n)`` days are ``train``, the rest ``test``."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    pos = F.row_number().over(_station_order()) - 1
-    return series.select("station_id", "obs_date", F.when(
-        pos < F.floor(n * fraction), F.lit("train")).otherwise(F.lit("test")).alias("split"))
+    """Per station, the first ``floor(fraction * n)`` days are ``train``, the rest ``test``.
+
+    Uses the series' ``position`` and the per-station row count.
+    """
+    with_n = series.join(_station_counts(series), "station_id", "inner")
+    return with_n.select("station_id", "obs_date", F.when(
+        F.col("position") < F.floor(F.col("_n") * fraction), F.lit("train"))
+        .otherwise(F.lit("test")).alias("split"))
 
 
 def _moments(df: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Per-station mean and population deviation of each measure (optionally weighted)."""
+    """Per-station mean and population deviation of each measure (optionally
+    weighted), in two passes for numerical stability. The result has one
+    row per station."""
     w = weight if weight is not None else F.lit(1.0)
-    first = df.withColumn("_w", w).groupBy("station_id").agg(*[
+    weighted = df.withColumn("_w", w)
+    first = broadcast_if_small(weighted.groupBy("station_id").agg(*[
         F.try_divide(F.sum(F.when(F.col(m).isNotNull(), F.col("_w") * F.col(m))),
                      F.sum(F.when(F.col(m).isNotNull(), F.col("_w")))).alias(f"mean_{m}")
-        for m in MEASURES])
-    centred = df.withColumn("_w", w).join(first, "station_id", "inner")
+        for m in MEASURES]))
+    centred = weighted.join(first, "station_id", "inner")
     second = centred.groupBy("station_id").agg(*[
         F.try_divide(F.sum(F.when(F.col(m).isNotNull(),
                                   F.col("_w") * (F.col(m) - F.col(f"mean_{m}")) ** 2)),
                      F.sum(F.when(F.col(m).isNotNull(), F.col("_w")))).alias(f"var_{m}")
         for m in MEASURES])
-    return first.join(second, "station_id", "inner").select(
+    return broadcast_if_small(first.join(second, "station_id", "inner").select(
         "station_id", *[F.col(f"mean_{m}") for m in MEASURES],
-        *[F.sqrt(F.col(f"var_{m}")).alias(f"std_{m}") for m in MEASURES])
+        *[F.sqrt(F.col(f"var_{m}")).alias(f"std_{m}") for m in MEASURES]))
 
 
 def _scale(df: DataFrame, moments: DataFrame) -> DataFrame:
@@ -157,9 +184,8 @@ def sequence_moments(imputed: DataFrame, size: int = cfg.SEQUENCE_LENGTH,
     + 1) + 1)`` training windows; the moments weight each day by that count
     instead of materialising the windows.
     """
-    n = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    pos = F.row_number().over(_station_order()) - 1
-    rows = imputed.withColumn("_n", n).withColumn("_j", pos)
+    rows = imputed.join(_station_counts(imputed), "station_id", "inner").withColumn(
+        "_j", F.col("position"))
     t = F.floor((F.col("_n") - size) * fraction)
     weight = F.greatest(F.lit(0), F.least(F.col("_j"), t - 1)
                         - F.greatest(F.lit(0), F.col("_j") - size + 1) + 1)
@@ -176,12 +202,12 @@ def standardize_sequences(imputed: DataFrame, size: int = cfg.SEQUENCE_LENGTH,
     cut from the scaled days.
     """
     moments = sequence_moments(imputed, size, fraction)
-    samples = _sequences(_scale(imputed, moments), size)
-    m = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    i = F.row_number().over(Window.partitionBy("station_id").orderBy("target_date")) - 1
-    return samples.select("station_id", "target_date", F.when(
-        i < F.floor(m * fraction), F.lit("train")).otherwise(F.lit("test")).alias("split"),
-        "x", "y")
+    samples = _sequences(_scale(imputed, moments), size).join(
+        _station_counts(imputed), "station_id", "inner")
+    sample_index = F.col("position") - size
+    train = sample_index < F.floor((F.col("_n") - size) * fraction)
+    return samples.select("station_id", "target_date", F.when(train, F.lit("train"))
+                          .otherwise(F.lit("test")).alias("split"), "x", "y")
 
 
 def time_series_folds(sequences: DataFrame, k: int = 3) -> DataFrame:
@@ -192,10 +218,10 @@ def time_series_folds(sequences: DataFrame, k: int = 3) -> DataFrame:
     ones; later samples are unused in that fold.
     """
     train = sequences.where(F.col("split") == "train").select("station_id", "target_date")
-    n = F.count(F.lit(1)).over(Window.partitionBy("station_id"))
-    pos = F.row_number().over(Window.partitionBy("station_id").orderBy("target_date")) - 1
-    ranked = train.withColumn("_n", n).withColumn("_p", pos).withColumn(
-        "fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+    bucket = F.floor(day_index("target_date") / DATE_BUCKET_DAYS)
+    ranked = (bucketed_positions(train, ["station_id"], "target_date", bucket, "_p")
+              .join(_station_counts(train), "station_id", "inner")
+              .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))))
     t = F.floor(F.col("_n") / (k + 1))
     start = F.col("_n") - (k - F.col("fold")) * t
     role = (F.when(F.col("_p") < start, F.lit("train"))
@@ -221,16 +247,22 @@ def stratified_folds(features: DataFrame, split: DataFrame, k: int = 3, seed: in
 
 # --- persistence baselines ----------------------------------------------------
 
+def _previous_day(series: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Each row with the previous row's ``cols`` as ``p_<col>``, by an
+    equi-join on (station, position - 1); each station's first row has no
+    previous row and is dropped."""
+    prev = series.select("station_id", (F.col("position") + 1).alias("position"),
+                         *[F.col(c).alias(f"p_{c}") for c in cols])
+    return series.join(prev, ["station_id", "position"], "inner")
+
+
 def persistence_pairs(series: DataFrame) -> DataFrame:
     """``(station_id, obs_date, measure, actual, predicted)`` where the
     prediction is the station's previous day's value; each station's first
     day and pairs with a NULL side are skipped."""
-    w = _station_order()
-    lagged = series.select("station_id", "obs_date",
-                           *[F.col(m).alias(f"a_{m}") for m in MEASURES],
-                           *[F.lag(m).over(w).alias(f"p_{m}") for m in MEASURES])
+    lagged = _previous_day(series, MEASURES)
     pairs = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"),
-                                         F.col(f"a_{m}").alias("actual"),
+                                         F.col(m).alias("actual"),
                                          F.col(f"p_{m}").alias("predicted"))
                                 for m in MEASURES]))
     return (lagged.select("station_id", "obs_date", pairs.alias("_p"))
@@ -241,9 +273,8 @@ def persistence_pairs(series: DataFrame) -> DataFrame:
 def persistence_storm(series: DataFrame) -> DataFrame:
     """Storm label with the previous day's storm as the prediction; each
     station's first day is skipped."""
-    return (series.select("station_id", "obs_date", "storm",
-                          F.lag("storm").over(_station_order()).alias("prediction"))
-            .where(F.col("prediction").isNotNull()))
+    return _previous_day(series, ["storm"]).select(
+        "station_id", "obs_date", "storm", F.col("p_storm").alias("prediction"))
 
 
 def align_forecast_dates(series: DataFrame) -> DataFrame:

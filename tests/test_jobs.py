@@ -166,3 +166,21 @@ def test_weather_sequences_splits_and_folds(spark):
     for r in folds:
         by_fold.setdefault(r["fold"], []).append((r["target_date"] - dt.date(2020, 1, 1)).days)
     assert {f: sorted(v) for f, v in by_fold.items()} == {0: [4, 5], 1: [6, 7], 2: [8, 9]}
+
+
+def test_sequence_blocks_with_halo_equal_whole_series(spark):
+    rows = [{"station_id": s, "lat": 0.0, "lon": 0.0,
+             "obs_date": dt.date(2020, 1, 1) + dt.timedelta(days=i),
+             "temperature": float(i * s), "humidity": float(i % 7), "wind_speed": 1.0,
+             "pressure": 1000.0 + i, "wave_height": None, "wave_period": None, "storm": i % 2}
+            for s in (1, 2) for i in range(75)]
+    imputed = weather.impute_median(weather.weather_daily_series(table(spark, "station_weather",
+                                                                        rows)))
+    whole = {(r["station_id"], r["target_date"]): (r["x"], r["y"])
+             for r in weather._sequences(imputed, 30).collect()}
+    small = {(r["station_id"], r["target_date"]): (r["x"], r["y"])
+             for r in weather._sequences(imputed, 30, block=32).collect()}
+    assert len(whole) == 90 and whole == small
+    prev = weather.persistence_storm(weather.weather_daily_series(
+        table(spark, "station_weather", rows)))
+    assert prev.count() == 148 and prev.where("storm = prediction").count() == 0
