@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +73,12 @@ def finalize(partials: DataFrame) -> DataFrame:
     return partials.select(*cols)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path.suffix("/_SUCCESS")) or fs.exists(hadoop_path)
+def _read_days(spark: SparkSession, table_path: str, days) -> DataFrame | None:
+    """The table's rows for ``days``, or ``None`` before the first write."""
+    try:
+        return spark.read.parquet(table_path).where(F.col("day").isin(days))
+    except AnalysisException:
+        return None
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
@@ -90,8 +92,8 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     days = [r["day"] for r in partials.select("day").distinct().collect()]
     if not days:
         return
-    if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).where(F.col("day").isin(days))
+    current = _read_days(spark, table_path, days)
+    if current is not None:
         done = {r["day"] for r in current.groupBy("day").agg(
             F.max("last_batch").alias("b")).where(F.col("b") >= batch_id).collect()}
         days = [d for d in days if d not in done]

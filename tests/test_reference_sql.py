@@ -29,7 +29,8 @@ CASES = [
     (exploration, "adult_sepsis_status"), (exploration, "last_stay_prevalence"),
     (exploration, "last_stay_vitals"), (exploration, "diagnosis_anchor"),
     (exploration, "admission_history"), (exploration, "icu_outcomes"),
-    (exploration, "sofa_timeline"),
+    (exploration, "sofa_timeline"), (exploration, "anchor_aligned_vitals"),
+    (exploration, "admission_sepsis_report"), (exploration, "patient_timeline"),
     (weather, "weather_daily_series"), (weather, "weather_null_profile"),
     (weather, "impute_median"), (weather, "autocorrelation"), (weather, "make_sequences"),
     (weather, "chronological_split"), (weather, "standardize_features"),
