@@ -6,8 +6,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job in the library expects: time arithmetic is done on
 # zone-free timestamps, adaptive execution re-plans joins and coalesces
-# partitions at run time, and skewed joins are split automatically.
+# partitions at run time, skewed joins are split automatically, and an
+# aggregate or window keyed on (stay, hour) shuffles on both keys even when
+# its input is already partitioned by stay alone, so that one busy stay
+# never lands whole in one task (partial aggregation still runs first).
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForDistribution": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
