@@ -62,6 +62,25 @@ def pivot_mean(df: DataFrame, keys: Sequence[str], ts: str, code_col: str, value
             .groupBy(*keys, bucket_col).agg(*aggs))
 
 
+def pivot_two_stage(df: DataFrame, keys: Sequence[str], ts: str, code_col: str, value_col: str,
+                    mapping: Mapping[str, int], bucket_col: str = "hour_bucket") -> DataFrame:
+    """Hourly mean per code first, then one column per code.
+
+    The first aggregate is keyed on (series, hour, code); Spark's ``pivot``
+    with the code list given up front then lays the codes out as columns
+    without a pass to discover them. Equals :func:`pivot_mean` when every
+    column is fed by one code.
+    """
+    codes = list(mapping.values())
+    names = {code: name for name, code in mapping.items()}
+    per_code = (df.where(F.col(code_col).isin(codes) & F.col(value_col).isNotNull())
+                .withColumn(bucket_col, hour_bucket(ts))
+                .groupBy(*keys, bucket_col, code_col).agg(F.avg(value_col).alias("_mean")))
+    wide = per_code.groupBy(*keys, bucket_col).pivot(code_col, codes).agg(F.max("_mean"))
+    return wide.select(*keys, bucket_col,
+                       *[F.col(str(code)).alias(names[code]) for code in codes])
+
+
 def fill_previous(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str],
                   limit: int | None = 1) -> DataFrame:
     """Replace NULLs with the last non-NULL value of the series.

@@ -32,7 +32,9 @@ from chartwise import config as cfg
 from chartwise.functions.scalar import composite_key
 from chartwise.functions.time import elapsed_hours, hour_bucket
 from chartwise.operators.relational import broadcast_if_small, key_violations, top_n_per_key
-from chartwise.operators.timeseries import densify_fill_one_step, rolling_stats
+from chartwise.operators.timeseries import (
+    densify_fill_one_step, rate_of_change, rolling_stats, series_coverage, time_since_previous,
+)
 from chartwise.plans._io import output_path, tables
 from chartwise.plans.cohort import cohort_from
 from chartwise.sources.sinks import export_csv, replace_table, write_typed_table
@@ -232,14 +234,10 @@ def trend_features(panel1: DataFrame,
     """
     kept = panel1.where(_envelope_ok(bounds or cfg.VITAL_BOUNDS)).withColumn(
         "ss_sofa_24hours", F.col("sofa_24hours"))
-    w = Window.partitionBy("stay_id").orderBy("hour_bucket")
-    gap = elapsed_hours(F.lag("hour_bucket").over(w), F.col("hour_bucket"))
-    out = kept.withColumn("hours_since_last_record", gap)
     slopes = {"hr_trend": "avg_hr", "rr_trend": "avg_rr", "spo2_trend": "avg_spo2",
               "map_trend": "avg_map", "sofa_trend": "ss_sofa_24hours"}
-    for name, c in slopes.items():
-        out = out.withColumn(name, F.try_divide(F.col(c) - F.lag(c).over(w),
-                                                F.col("hours_since_last_record")))
+    out = rate_of_change(time_since_previous(kept, ["stay_id"], "hour_bucket"), ["stay_id"],
+                         "hour_bucket", slopes)
     return out.select(*PANEL_COLS, "ss_sofa_24hours", "hours_since_last_record", *slopes)
 
 
@@ -260,12 +258,9 @@ def training_set_24h(panel1: DataFrame, n: int = 24, min_rows: int = 6,
     ``(rows >= 24 or span >= 24 h) and rows >= 6``.
     """
     clean = incident_only(panel1).where(_means_ok(bounds or cfg.VITAL_BOUNDS))
-    w = _by_stay()
-    covered = (clean.withColumn("_n", F.count(F.lit(1)).over(w))
-               .withColumn("_span", elapsed_hours(F.min("hour_bucket").over(w),
-                                                  F.max("hour_bucket").over(w)))
-               .where(((F.col("_n") >= enough_rows) | (F.col("_span") >= enough_span_hours))
-                      & (F.col("_n") >= min_rows)))
+    covered = series_coverage(clean, ["stay_id"], "hour_bucket").where(
+        ((F.col("series_rows") >= enough_rows) | (F.col("series_span_hours") >= enough_span_hours))
+        & (F.col("series_rows") >= min_rows))
     firsts = top_n_per_key(covered, ["stay_id"], [F.col("hour_bucket")], n)
     return firsts.select(*MEAN_COLS,
                          composite_key("subject_id", "stay_id").alias("unique_key"))

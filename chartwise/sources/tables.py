@@ -124,14 +124,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              encoding: str = "ISO-8859-1", header: bool = True) -> DataFrame:
     """Read a delimited text file with a header, Latin-1 by default.
 
-    Pass ``schema`` in production: inference scans the file twice and may
-    guess types differently between files.
+    Without ``schema`` every column is read as text (no inference pass);
+    cast explicitly afterwards.
     """
     reader = spark.read.option("header", header).option("encoding", encoding)
     if schema is not None:
         reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
     return reader.csv(path)
 
 

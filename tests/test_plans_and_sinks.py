@@ -67,3 +67,38 @@ def test_csv_export_has_header(spark, data_dir, scratch_dir):
     part = next(f for f in os.listdir(out) if f.startswith("part-") and f.endswith(".csv"))
     with open(os.path.join(out, part), encoding="utf-8") as fh:
         assert fh.readline().strip().split(",") == df.columns
+
+
+def test_weather_export_round_trip(spark, scratch_dir):
+    from chartwise.plans import weather
+    from chartwise.sources.weather_csv import read_weather_csv
+
+    # made-up station rows in the export's layout, Latin-1 encoded
+    text = ("numer_sta,lat,lon,storm name,date,Temperature,Humidity,Wind speed,Pressure,"
+            "Wave height,Wave period,Storm\n"
+            "7,46.1,-1.2,,2020-01-01,10.5,80,5.5,1013.2,1.2,6,0\n"
+            "7,46.1,-1.2,Tempête,2020-01-02,9.0,,25.0,990.0,4.0,9,1\n"
+            "7,46.1,-1.2,,2020-01-03,n/a,85,7.0,1005.0,,,0\n")
+    path = os.path.join(scratch_dir, "weather.csv")
+    with open(path, "w", encoding="latin-1") as fh:
+        fh.write(text)
+    df = read_weather_csv(spark, path)
+    rows = df.orderBy("obs_date").collect()
+    assert [r["storm_name"] for r in rows] == [None, "Tempête", None]
+    assert rows[1]["humidity"] is None and rows[2]["temperature"] is None
+    assert rows[1]["storm"] == 1 and rows[0]["station_id"] == 7
+    assert weather.weather_daily_series(df).count() == 3
+
+
+def test_two_stage_pivot_equals_single_pass(spark, data_dir):
+    from chartwise import config as cfg
+    from chartwise.operators.timeseries import pivot_mean, pivot_two_stage
+
+    ce = scan_table(spark, f"{data_dir}/odd", "chartevents")
+    one = pivot_mean(ce, ["stay_id"], "charttime", "itemid", "valuenum", cfg.TEN_VITAL_CODES)
+    two = pivot_two_stage(ce, ["stay_id"], "charttime", "itemid", "valuenum", cfg.TEN_VITAL_CODES)
+
+    def rows(df):
+        return sorted(tuple(None if v is None else round(v, 6) if isinstance(v, float) else v
+                            for v in r) for r in df.collect())
+    assert one.columns == two.columns and rows(one) == rows(two)
