@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from chartwise import config as cfg
 from chartwise.functions.scalar import composite_key
 from chartwise.functions.time import elapsed_hours, hour_bucket
+from chartwise.operators.joins import band_join
 from chartwise.operators.relational import broadcast_if_small, key_violations, top_n_per_key
 from chartwise.operators.timeseries import (
     densify_fill_one_step, rate_of_change, rolling_stats, series_coverage, time_since_previous,
@@ -210,6 +211,26 @@ def window_features_6h(panel1: DataFrame, span_hours: int = 6) -> DataFrame:
                          *aggs.keys())
 
 
+def lookback_readings(panel1: DataFrame, span_hours: int = 6) -> DataFrame:
+    """Each observed stay-hour ``t`` (``prediction_time``) with every hourly
+    row of the same stay in ``(t - span, t]``, ranked 1 = newest.
+
+    The raw-sequence form of :func:`window_features_6h`, for models that
+    take the recent hours themselves rather than aggregates. Built as a
+    binned band join on the stay, so a long stay is split over time bins;
+    each prediction hour has at most ``span_hours`` partners.
+    """
+    times = panel1.select("stay_id", F.col("hour_bucket").alias("prediction_time"))
+    rows = panel1.select("stay_id", "subject_id", "hour_bucket", "avg_hr", "avg_rr", "avg_spo2",
+                         "avg_map", "sofa_24hours")
+    pairs = band_join(times, rows, ["stay_id"], "prediction_time", "hour_bucket",
+                      span_hours - 1, 0)
+    rank = F.row_number().over(Window.partitionBy("stay_id", "prediction_time")
+                               .orderBy(F.col("hour_bucket").desc()))
+    return pairs.select("subject_id", "stay_id", "prediction_time", rank.alias("recency_rank"),
+                        "hour_bucket", "avg_hr", "avg_rr", "avg_spo2", "avg_map", "sofa_24hours")
+
+
 def _envelope_ok(bounds: dict[str, tuple[float, float]]) -> Column:
     ok = F.lit(True)
     for k, (lo, hi) in bounds.items():
@@ -353,6 +374,10 @@ def run_window_features_6h(spark: SparkSession, root: str) -> DataFrame:
     return window_features_6h(panel1_from(spark, root))
 
 
+def run_lookback_readings(spark: SparkSession, root: str) -> DataFrame:
+    return lookback_readings(panel1_from(spark, root))
+
+
 def run_trend_features(spark: SparkSession, root: str) -> DataFrame:
     return trend_features(panel1_from(spark, root))
 
@@ -492,6 +517,16 @@ FROM p a JOIN p b ON a.stay_id = b.stay_id
 GROUP BY a.subject_id, a.stay_id, a.hour_bucket
 """
 
+LOOKBACK_READINGS_SQL = f"""
+WITH p AS ({PANEL_ONE_PER_HOUR_SQL})
+SELECT b.subject_id, a.stay_id, a.hour_bucket AS prediction_time,
+  CAST(row_number() OVER (PARTITION BY a.stay_id, a.hour_bucket ORDER BY b.hour_bucket DESC)
+       AS INTEGER) AS recency_rank,
+  b.hour_bucket, b.avg_hr, b.avg_rr, b.avg_spo2, b.avg_map, b.sofa_24hours
+FROM p a JOIN p b ON a.stay_id = b.stay_id
+  AND b.hour_bucket > a.hour_bucket - INTERVAL 6 HOUR AND b.hour_bucket <= a.hour_bucket
+"""
+
 _ENVELOPE = ("min_hr >= 30 AND max_hr <= 260 AND min_rr >= 5 AND max_rr <= 70 AND "
              "min_spo2 >= 0 AND max_spo2 <= 100 AND min_map >= 10 AND max_map <= 200")
 _MEANS = ("avg_hr BETWEEN 30 AND 260 AND avg_rr BETWEEN 5 AND 70 AND "
