@@ -104,11 +104,13 @@ def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS,
                         last = r
                         break
                     seen += r["n"]
-                inside = 0
-                for r in rows:
-                    if first["b"] <= r["b"] <= last["b"]:
-                        inside += r["n"]
-                s.update(lo=first["lo"], hi=last["hi"], below=below_first, inside=inside)
+                if first["b"] != last["b"]:
+                    # Only with an even count (k2 = k1 + 1): k1 is the largest value of
+                    # its bin and k2 the smallest of the next non-empty bin.
+                    state.pop(c)
+                    result[c] = (first["hi"] + last["lo"]) / 2.0
+                    continue
+                s.update(lo=first["lo"], hi=first["hi"], below=below_first, inside=first["n"])
         return result
     finally:
         values.unpersist()

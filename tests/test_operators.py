@@ -123,6 +123,15 @@ def test_exact_medians_match_numpy(spark):
     assert exact_medians(df.where("a IS NULL"), ["a"]) == {"a": None}
 
 
+def test_exact_medians_middle_ranks_in_two_heavy_values(spark):
+    # even count, the two middle ranks are different repeated values
+    halves = [(1.0,)] * 300 + [(2.0,)] * 300 + [(7.0,)] * 2 + [(-3.0,)] * 2
+    df = spark.createDataFrame(halves, "a double")
+    assert exact_medians(df, ["a"], bins=8, final_candidates=10) == {"a": 1.5}
+    gap = spark.createDataFrame([(float(v),) for v in [0.0] * 40 + [1e9] * 40], "a double")
+    assert exact_medians(gap, ["a"], bins=4, final_candidates=5) == {"a": 5e8}
+
+
 def test_running_totals_and_hashed_positions(spark):
     rng = random.Random(1)
     rows = [(float(rng.randint(0, 40)), rng.randint(0, 3)) for _ in range(400)]
