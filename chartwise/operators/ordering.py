@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-# Upper bound on buckets; the offset table has at most this many rows per
-# group, which is what makes broadcasting it safe.
+# Upper bound on buckets; an offset table keyed by bucket alone has at most
+# this many rows, which is what makes broadcasting it safe.
 MAX_BUCKETS = 4096
 
 
@@ -39,7 +39,11 @@ def hashed_positions(df: DataFrame, groups: Sequence[str], seed: int, identity:
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
     w = Window.partitionBy(*groups, "_bucket").orderBy("_hash", *identity)
     ranked = hashed.withColumn("_r", F.row_number().over(w) - 1)
-    return (ranked.join(F.broadcast(offsets), groups + ["_bucket"], "inner")
+    # The offset table has one row per (group, bucket), so it grows with the
+    # number of groups: no broadcast hint. ``ranked`` is already partitioned on
+    # the join keys by its window, and adaptive execution broadcasts the
+    # offsets at run time when their measured size is small.
+    return (ranked.join(offsets, groups + ["_bucket"], "inner")
             .withColumn(name, F.col("_offset") + F.col("_r"))
             .drop("_hash", "_bucket", "_offset", "_r"))
 

@@ -9,9 +9,9 @@ Plan shape, chosen for very large chart tables:
    so one very long stay is spread over many tasks.
 3. SOFA scores are joined on the same (stay, hour) key, which reuses the
    aggregate's partitioning.
-4. The onset hour of each stay is a per-stay minimum computed from the
-   panel itself (partially aggregated, one row per stay) and joined back, so
-   the panel is not shuffled a second time.
+4. The onset hour of each stay is a minimum over a window on the stay's
+   hourly rows (one row per hour and SOFA score, so a task holds at most
+   one stay's hours, never its raw readings).
 
 Derived tables need one row per stay and hour; they take the smallest SOFA
 score of the hour directly from a per-hour minimum instead of deduplicating
@@ -106,10 +106,11 @@ def _hourly_stats(vitals: DataFrame) -> DataFrame:
                  F.min(c).alias(f"min_{k}"), F.max(c).alias(f"max_{k}")]
     # The cohort columns are constant per stay; max() carries them through.
     carried = [F.max(c).alias(c) for c in COHORT_COLS if c != "stay_id"]
-    # Shuffle on (stay, hour), never on the stay alone: a stay with a large
-    # share of the readings is spread over its hours.
-    return (vitals.repartition("stay_id", "hour_bucket")
-            .groupBy("stay_id", "hour_bucket").agg(*carried, *aggs))
+    # The aggregate shuffles on (stay, hour), never on the stay alone, so a
+    # stay with a large share of the readings is spread over its hours;
+    # averages, extremes and the median's value counts are combined on the
+    # map side before the exchange.
+    return vitals.groupBy("stay_id", "hour_bucket").agg(*carried, *aggs)
 
 
 def _with_onset(panel: DataFrame) -> DataFrame:
