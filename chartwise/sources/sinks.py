@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,13 +45,21 @@ def write_typed_table(df: DataFrame, path: str, schema: T.StructType,
     repeated key raise ``ValueError`` instead of being written.
     """
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    if keys:
-        from chartwise.operators.relational import key_violations
+    if not keys:
+        return replace_table(typed, path, name)
+    from chartwise.operators.relational import key_violations
 
-        bad = key_violations(typed, list(keys)).limit(1).collect()
+    # The check and the write read the same rows: keep them (spilling to
+    # disk) so the upstream plan runs once. Blocks lost with an executor are
+    # recomputed from the lineage.
+    kept = typed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = key_violations(kept, list(keys)).limit(1).collect()
         if bad:
             raise ValueError(f"key {list(keys)} violated, for example by {bad[0].asDict()}")
-    return replace_table(typed, path, name, sort_within=list(keys))
+        return replace_table(kept, path, name, sort_within=list(keys))
+    finally:
+        kept.unpersist()
 
 
 def export_csv(df: DataFrame, path: str, header: bool = True) -> str:
