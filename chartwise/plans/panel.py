@@ -232,6 +232,43 @@ def lookback_readings(panel1: DataFrame, span_hours: int = 6) -> DataFrame:
                         "hour_bucket", "avg_hr", "avg_rr", "avg_spo2", "avg_map", "sofa_24hours")
 
 
+ONSET_PANEL_COLS = ([c for c in PANEL_COLS if c not in ("sepsis_flag", "hours_to_sepsis")]
+                    + ["onset_time", "sepsis_flag", "hours_to_sepsis"])
+
+
+def sepsis_onset_times(sepsis3: DataFrame) -> DataFrame:
+    """The earliest ``sofa_time`` of a septic episode per stay (``onset_time``)."""
+    return (sepsis3.where(F.col("sepsis3")).groupBy("stay_id")
+            .agg(F.min("sofa_time").alias("onset_time")))
+
+
+def onset_relative_panel(panel1: DataFrame, sepsis3: DataFrame) -> DataFrame:
+    """The one-row-per-hour panel labelled against the real sepsis onset.
+
+    The default panel counts from a septic stay's first charted hour, so its
+    labels only restate ``is_sepsis``. Here onset is the earliest
+    ``sofa_time`` of the stay's septic episodes: ``sepsis_flag`` is 0 for
+    hours before the onset hour and 1 from it on, and ``hours_to_sepsis`` is
+    the signed number of hours from the onset hour (negative before onset).
+    A stay without a septic episode has NULL ``onset_time``, flag and hours,
+    because -1 is a valid offset.
+
+    The onset table has one row per septic stay; it is broadcast only when
+    its counted size allows, otherwise joined by stay (the panel holds at
+    most one row per stay and hour, so no task receives raw readings).
+    """
+    onset = broadcast_if_small(sepsis_onset_times(sepsis3))
+    onset_hour = hour_bucket("onset_time")
+    flag = F.when(F.col("onset_time").isNotNull(),
+                  F.when(F.col("hour_bucket") < onset_hour, F.lit(0)).otherwise(F.lit(1)))
+    hours = F.when(F.col("onset_time").isNotNull(), elapsed_hours(onset_hour, "hour_bucket"))
+    base = panel1.drop("sepsis_flag", "hours_to_sepsis")
+    return (base.join(onset, "stay_id", "left")
+            .withColumn("sepsis_flag", flag.cast("int"))
+            .withColumn("hours_to_sepsis", hours.cast("double"))
+            .select(*ONSET_PANEL_COLS))
+
+
 def _envelope_ok(bounds: dict[str, tuple[float, float]]) -> Column:
     ok = F.lit(True)
     for k, (lo, hi) in bounds.items():
@@ -379,6 +416,10 @@ def run_lookback_readings(spark: SparkSession, root: str) -> DataFrame:
     return lookback_readings(panel1_from(spark, root))
 
 
+def run_onset_relative_panel(spark: SparkSession, root: str) -> DataFrame:
+    return onset_relative_panel(panel1_from(spark, root), tables(spark, root).sepsis3)
+
+
 def run_trend_features(spark: SparkSession, root: str) -> DataFrame:
     return trend_features(panel1_from(spark, root))
 
@@ -466,6 +507,20 @@ SELECT * EXCLUDE (rn) FROM (
   FROM ({HOURLY_VITALS_PANEL_SQL})) WHERE rn = 1
 """
 
+_ONSET_BASE = ", ".join(f"p.{c}" for c in ONSET_PANEL_COLS[:-3])
+
+ONSET_RELATIVE_PANEL_SQL = f"""
+WITH p AS ({PANEL_ONE_PER_HOUR_SQL}),
+o AS (SELECT stay_id, min(sofa_time) AS onset_time FROM sepsis3 WHERE sepsis3 GROUP BY stay_id)
+SELECT {_ONSET_BASE}, o.onset_time,
+  CAST(CASE WHEN o.onset_time IS NULL THEN NULL
+            WHEN p.hour_bucket < date_trunc('hour', o.onset_time) THEN 0 ELSE 1 END
+       AS INTEGER) AS sepsis_flag,
+  CASE WHEN o.onset_time IS NOT NULL
+       THEN {_hours("date_trunc('hour', o.onset_time)", 'p.hour_bucket')} END AS hours_to_sepsis
+FROM p LEFT JOIN o ON p.stay_id = o.stay_id
+"""
+
 INCIDENT_PANEL_SQL = f"SELECT * FROM ({HOURLY_VITALS_PANEL_SQL}) WHERE is_new_sepsis <> 0"
 
 _MEAN_LIST = ("subject_id, stay_id, is_sepsis, is_new_sepsis, is_septic_shock, hour_bucket, "

@@ -19,7 +19,8 @@ CASES = [
     (panel, "cohort_vitals"), (panel, "hourly_sofa"), (panel, "sofa_key_violations"),
     (panel, "hourly_vitals_panel"), (panel, "incident_panel"), (panel, "median_panel_48"),
     (panel, "mean_panel"), (panel, "filled_panel"), (panel, "window_features_6h"),
-    (panel, "lookback_readings"), (panel, "trend_features"), (panel, "first_24_clean"), (panel, "training_set_24h"),
+    (panel, "lookback_readings"), (panel, "onset_relative_panel"),
+    (panel, "trend_features"), (panel, "first_24_clean"), (panel, "training_set_24h"),
     (timeband, "adult_first_stays"), (timeband, "eligible_stays"), (timeband, "sepsis_evidence"),
     (timeband, "culture_confirmed_sepsis"), (timeband, "exclude_on_admission"),
     (timeband, "shock_evidence"), (timeband, "temporal_shock"),
