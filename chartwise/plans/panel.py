@@ -269,29 +269,39 @@ def onset_relative_panel(panel1: DataFrame, sepsis3: DataFrame) -> DataFrame:
             .select(*ONSET_PANEL_COLS))
 
 
-def _envelope_ok(bounds: dict[str, tuple[float, float]]) -> Column:
+def _envelope_ok(bounds: dict[str, tuple[float, float]], keep_nulls: bool = False) -> Column:
+    """Every vital's hourly minimum and maximum inside its bounds.
+
+    A vital without readings fails the test unless ``keep_nulls``, in which
+    case only readings that are present are judged.
+    """
     ok = F.lit(True)
     for k, (lo, hi) in bounds.items():
-        ok = ok & (F.col(f"min_{k}") >= lo) & (F.col(f"max_{k}") <= hi)
+        inside = (F.col(f"min_{k}") >= lo) & (F.col(f"max_{k}") <= hi)
+        ok = ok & ((F.col(f"avg_{k}").isNull() | inside) if keep_nulls else inside)
     return F.coalesce(ok, F.lit(False))
 
 
-def _means_ok(bounds: dict[str, tuple[float, float]]) -> Column:
+def _means_ok(bounds: dict[str, tuple[float, float]], keep_nulls: bool = False) -> Column:
+    """Every vital's hourly mean inside its bounds (see :func:`_envelope_ok`)."""
     ok = F.lit(True)
     for k, (lo, hi) in bounds.items():
-        ok = ok & F.col(f"avg_{k}").between(lo, hi)
+        inside = F.col(f"avg_{k}").between(lo, hi)
+        ok = ok & ((F.col(f"avg_{k}").isNull() | inside) if keep_nulls else inside)
     return F.coalesce(ok, F.lit(False))
 
 
 def trend_features(panel1: DataFrame,
-                   bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+                   bounds: dict[str, tuple[float, float]] | None = None,
+                   keep_nulls: bool = False) -> DataFrame:
     """Hours whose every reading lies in the plausible ranges, with the gap
     since the previous kept hour and per-hour slopes of four vitals and SOFA.
 
     The range test uses each hour's minimum and maximum, so one implausible
-    reading or a missing vital drops the hour.
+    reading drops the hour; so does a missing vital unless ``keep_nulls``
+    (for example an hour whose pressure was only taken by cuff).
     """
-    kept = panel1.where(_envelope_ok(bounds or cfg.VITAL_BOUNDS)).withColumn(
+    kept = panel1.where(_envelope_ok(bounds or cfg.VITAL_BOUNDS, keep_nulls)).withColumn(
         "ss_sofa_24hours", F.col("sofa_24hours"))
     slopes = {"hr_trend": "avg_hr", "rr_trend": "avg_rr", "spo2_trend": "avg_spo2",
               "map_trend": "avg_map", "sofa_trend": "ss_sofa_24hours"}
@@ -301,22 +311,26 @@ def trend_features(panel1: DataFrame,
 
 
 def first_24_clean(panel1: DataFrame, n: int = 24,
-                   bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
-    """The first ``n`` hours per stay whose hourly means are all plausible."""
-    clean = panel1.where(_means_ok(bounds or cfg.VITAL_BOUNDS))
+                   bounds: dict[str, tuple[float, float]] | None = None,
+                   keep_nulls: bool = False) -> DataFrame:
+    """The first ``n`` hours per stay whose hourly means are all plausible
+    (a missing mean fails unless ``keep_nulls``)."""
+    clean = panel1.where(_means_ok(bounds or cfg.VITAL_BOUNDS, keep_nulls))
     return top_n_per_key(clean, ["stay_id"], [F.col("hour_bucket")], n).select(*MEAN_COLS)
 
 
 def training_set_24h(panel1: DataFrame, n: int = 24, min_rows: int = 6,
                      enough_rows: int = 24, enough_span_hours: float = 24.0,
-                     bounds: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+                     bounds: dict[str, tuple[float, float]] | None = None,
+                     keep_nulls: bool = False) -> DataFrame:
     """Final training set: the first ``n`` plausible hours of incident series
     with enough coverage, plus a text key per series.
 
     Coverage is measured on all surviving rows of a stay: keep when
-    ``(rows >= 24 or span >= 24 h) and rows >= 6``.
+    ``(rows >= 24 or span >= 24 h) and rows >= 6``. A missing mean fails
+    the range test unless ``keep_nulls``.
     """
-    clean = incident_only(panel1).where(_means_ok(bounds or cfg.VITAL_BOUNDS))
+    clean = incident_only(panel1).where(_means_ok(bounds or cfg.VITAL_BOUNDS, keep_nulls))
     covered = series_coverage(clean, ["stay_id"], "hour_bucket").where(
         ((F.col("series_rows") >= enough_rows) | (F.col("series_span_hours") >= enough_span_hours))
         & (F.col("series_rows") >= min_rows))

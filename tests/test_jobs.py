@@ -128,6 +128,24 @@ def test_range_filters_mean_versus_envelope(spark):
     assert panel.trend_features(df).count() == 0
 
 
+def test_range_filters_keep_missing_vitals_on_request(spark):
+    # hour 0: no pressure reading; hour 1: an implausible heart rate; hour 2: clean
+    df = _panel_rows(spark, [(1, 0, 80.0, 15.0, 95.0, None),
+                             (1, 1, (20.0, 100.0), 15.0, 95.0, 80.0),
+                             (1, 2, 80.0, 15.0, 95.0, 80.0)])
+
+    def hours(out):
+        return sorted(r["hour_bucket"] for r in out.collect())
+
+    assert hours(panel.first_24_clean(df)) == [T0 + H, T0 + 2 * H]
+    assert hours(panel.first_24_clean(df, keep_nulls=True)) == [T0, T0 + H, T0 + 2 * H]
+    assert hours(panel.trend_features(df)) == [T0 + 2 * H]
+    assert hours(panel.trend_features(df, keep_nulls=True)) == [T0, T0 + 2 * H]
+    both = panel.training_set_24h(df.withColumn("is_new_sepsis", F.lit(1)), min_rows=1,
+                                  enough_rows=1, keep_nulls=True)
+    assert hours(both) == [T0, T0 + H, T0 + 2 * H]
+
+
 def test_training_set_coverage_rule(spark):
     def stay(stay_id, hours):
         return [(stay_id, h, 80.0, 15.0, 95.0, 80.0) for h in hours]
