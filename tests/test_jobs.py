@@ -146,6 +146,26 @@ def test_range_filters_keep_missing_vitals_on_request(spark):
     assert hours(both) == [T0, T0 + H, T0 + 2 * H]
 
 
+def test_onset_relative_labels(spark):
+    # stay 1: two septic episodes, the earlier at 02:30 sets the onset hour 02:00;
+    # stay 2: only a non-septic episode; stay 3: no episode at all
+    df = _panel_rows(spark, [(s, h, 80.0, 15.0, 95.0, 80.0) for s in (1, 2, 3) for h in range(4)])
+    sepsis3 = table(spark, "sepsis3", [
+        {"subject_id": 1, "stay_id": 1, "sofa_time": T0 + 2.5 * H, "sepsis3": True},
+        {"subject_id": 1, "stay_id": 1, "sofa_time": T0 + 3 * H, "sepsis3": True},
+        {"subject_id": 1, "stay_id": 1, "sofa_time": T0, "sepsis3": False},
+        {"subject_id": 2, "stay_id": 2, "sofa_time": T0, "sepsis3": False}])
+    out = {(r["stay_id"], r["hour_bucket"]): r
+           for r in panel.onset_relative_panel(df, sepsis3).collect()}
+    assert len(out) == 12
+    assert [out[(1, T0 + h * H)]["sepsis_flag"] for h in range(4)] == [0, 0, 1, 1]
+    assert [out[(1, T0 + h * H)]["hours_to_sepsis"] for h in range(4)] == [-2.0, -1.0, 0.0, 1.0]
+    assert out[(1, T0)]["onset_time"] == T0 + 2.5 * H
+    for stay in (2, 3):
+        row = out[(stay, T0 + H)]
+        assert (row["onset_time"], row["sepsis_flag"], row["hours_to_sepsis"]) == (None, None, None)
+
+
 def test_training_set_coverage_rule(spark):
     def stay(stay_id, hours):
         return [(stay_id, h, 80.0, 15.0, 95.0, 80.0) for h in hours]
