@@ -1,7 +1,9 @@
-"""Model quality: the learners must beat the persistence baselines on held-out data."""
+"""Model quality: the learners must beat the persistence baselines on held-out data,
+and the forecaster search must report scores that are its folds' mean errors."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from chartwise.operators import stats
@@ -38,3 +40,22 @@ def test_forecaster_within_bound_of_persistence(spark, data_dir):
     assert ours.keys() == theirs.keys() and ours
     for m, mae in ours.items():
         assert mae <= 1.1 * theirs[m], m
+
+
+def test_forecaster_search_scores_are_fold_means(spark, data_dir):
+    table, _ = forecasting.prepared_sequences(spark, f"{data_dir}/sf0.001")
+    folds = weather.time_series_folds(table)
+    candidates = [forecasting.ForecastParams(max_depth=2, learning_rate=0.3, trees=3),
+                  forecasting.ForecastParams(max_depth=3, learning_rate=0.1, trees=3)]
+    trials, best, errors = forecasting.tune_forecaster(table, folds, candidates, parallelism=4)
+    rows = errors.collect()
+    measures = {r["measure"] for r in rows}
+    assert measures and len(rows) == len(candidates) * 3 * len(measures)
+    scores = {r["trial"]: r["mean_validation_mae"] for r in trials.collect()}
+    for trial, score in scores.items():
+        errs = [r["validation_mae"] for r in rows
+                if r["trial"] == trial and r["validation_mae"] is not None]
+        assert score == (pytest.approx(sum(errs) / len(errs), rel=1e-12) if errs else None)
+    winner = trials.where("best").first()
+    assert candidates[winner["trial"] - 1] == best
+    assert winner["mean_validation_mae"] == min(s for s in scores.values() if s is not None)
