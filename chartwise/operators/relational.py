@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from chartwise.session import checkpoint_root
+
 
 # Largest side, in rows, that is ever marked for broadcast (tens of MB for the
 # narrow key tables it is used on).
@@ -34,21 +36,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def compact(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Persist ``df`` in about ``rows / rows_per_partition`` partitions.
-
-    Iterative learners run one Spark job per tree level; on a training table
-    of modest size, fewer, fuller partitions cut the per-task overhead of
-    every job, while a large table keeps one partition per
-    ``rows_per_partition`` rows.
+    """Checkpoint ``df`` and persist it in about ``rows / rows_per_partition``
+    partitions.
+
+    Iterative learners run one Spark job per tree level, often several fits
+    at a time. The checkpoint (into the cluster's ``spark.checkpoint.dir``)
+    cuts the lineage, so every job plans over a plain scan instead of the
+    whole preparation, and blocks lost with an executor are re-read rather
+    than recomputed. On a training table of modest size, fewer, fuller
+    partitions cut the per-task overhead of every job, while a large table
+    keeps one partition per ``rows_per_partition`` rows.
     """
-    base = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(df.sparkSession)
+    base = df.checkpoint()
     n = base.count()
     k = max(1, -(-n // rows_per_partition))
-    if k >= base.rdd.getNumPartitions():
-        return base
-    out = base.coalesce(k).persist(StorageLevel.MEMORY_AND_DISK)
+    out = base.coalesce(k) if k < base.rdd.getNumPartitions() else base
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
-    base.unpersist()
     return out
 
 
