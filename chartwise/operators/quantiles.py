@@ -4,8 +4,8 @@
 in one buffer. Here the median is found by histogram refinement: each pass
 counts values in equal-width bins of the current candidate range (a few
 thousand numbers per column reach the driver), keeps the bins that hold
-the two middle ranks, and stops when the candidates are few enough to sort
-exactly. Values are never approximated; the answer is the interpolated
+the two middle ranks, and stops when the candidates are few enough to count
+value by value. Values are never approximated; the answer is the interpolated
 median of all non-NULL values.
 """
 
@@ -28,6 +28,16 @@ def _long(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             .where(F.col("v").isNotNull() & ~F.isnan("v")))
 
 
+def _value_at(pairs: list[tuple[float, int]], rank: int) -> float:
+    """The value at 0-based ``rank`` of sorted ``(value, count)`` pairs."""
+    seen = 0
+    for v, n in pairs:
+        seen += n
+        if rank < seen:
+            return v
+    raise IndexError(rank)
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS,
                   final_candidates: int = FINAL_CANDIDATES) -> dict[str, float | None]:
     """Exact, interpolated median of each column (NULL and NaN skipped).
@@ -49,27 +59,32 @@ def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS,
             state[c] = {"lo": r["lo"], "hi": r["hi"], "below": 0, "inside": n,
                         "k1": (n - 1) // 2, "k2": n // 2}
         while state:
+            # Finish when few candidates are left, or when the range is too
+            # narrow to split into bins (then it holds only a few distinct values).
             finish = [c for c, s in state.items()
-                      if s["inside"] <= final_candidates or s["lo"] == s["hi"]]
+                      if s["inside"] <= final_candidates or s["lo"] == s["hi"]
+                      or (s["hi"] - s["lo"]) / bins == 0.0]
             refine = [c for c in state if c not in finish]
             if finish:
                 cond = F.lit(False)
                 for c in finish:
                     s = state[c]
                     cond = cond | ((F.col("m") == c) & F.col("v").between(s["lo"], s["hi"]))
-                picked = {}
+                picked: dict[str, list] = {}
                 if any(state[c]["lo"] != state[c]["hi"] for c in finish):
-                    rows = (values.where(cond).groupBy("m")
-                            .agg(F.sort_array(F.collect_list("v")).alias("vs")).collect())
-                    picked = {r["m"]: r["vs"] for r in rows}
+                    # (value, count) pairs: at most the candidates, fewer with repeats
+                    rows = (values.where(cond).groupBy("m", "v")
+                            .agg(F.count(F.lit(1)).alias("n")).collect())
+                    for r in rows:
+                        picked.setdefault(r["m"], []).append((r["v"], r["n"]))
                 for c in finish:
                     s = state.pop(c)
                     if s["lo"] == s["hi"]:
                         result[c] = float(s["lo"])
                         continue
-                    vs = picked[c]
-                    a = vs[s["k1"] - s["below"]]
-                    b = vs[s["k2"] - s["below"]]
+                    pairs = sorted(picked[c])
+                    a = _value_at(pairs, s["k1"] - s["below"])
+                    b = _value_at(pairs, s["k2"] - s["below"])
                     result[c] = (a + b) / 2.0
             if not refine:
                 break

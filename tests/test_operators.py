@@ -130,6 +130,9 @@ def test_exact_medians_middle_ranks_in_two_heavy_values(spark):
     assert exact_medians(df, ["a"], bins=8, final_candidates=10) == {"a": 1.5}
     gap = spark.createDataFrame([(float(v),) for v in [0.0] * 40 + [1e9] * 40], "a double")
     assert exact_medians(gap, ["a"], bins=4, final_candidates=5) == {"a": 5e8}
+    # a range a few subnormal steps wide cannot be split into bins
+    tiny = spark.createDataFrame([(0.0,)] * 30 + [(5e-324,)] * 31 + [(1e-323,)] * 30, "a double")
+    assert exact_medians(tiny, ["a"], bins=8, final_candidates=5) == {"a": 5e-324}
 
 
 def test_running_totals_and_hashed_positions(spark):
