@@ -96,6 +96,21 @@ def find_copies(docs: DataFrame, digest: Column | None = None, doc_id: str = "do
         decided(keys.join(clashes, "digest", "left_semi").join(apart, "text_sha256")))
 
 
+def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs``, with all its columns, without the rows that ``find_copies`` doesn't keep."""
+    no_id = F.lit(-2**63)
+    found = staged(find_copies(docs, doc_id=doc_id, text=text).select(
+        F.coalesce("doc_id", no_id).alias("copy_id"), F.col("text_sha256").alias("copy_sha"), "kept"), "copies")
+    dropped = staged(found.where("NOT kept").select("copy_id", "copy_sha").distinct(), "dropped-copies")
+    this = (F.coalesce(docs[doc_id].cast("long"), no_id) == F.col("copy_id")) & (
+        F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256) == F.col("copy_sha"))
+    left = docs.join(dropped, this, "left_anti")
+    # Rows that repeat both id and text were dropped with their copies: one of them stays.
+    again = staged(found.where("kept").join(dropped, ["copy_id", "copy_sha"], "left_semi"), "repeated-rows")
+    return left if again.isEmpty() else left.unionByName(
+        docs.join(again, this, "left_semi").dropDuplicates([doc_id, text]))
+
+
 def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all documents."""
     return find_copies(spark.read.parquet(f"{folder}/documents.parquet"))

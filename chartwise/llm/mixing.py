@@ -27,8 +27,8 @@ def words_of(text: str) -> Column:
 
 
 def keyed(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "text",
-          source: str = "source") -> DataFrame:
-    """``doc_id, source, size`` in words, sampling key and its bucket.
+          source: str = "source", keep: Sequence[Column] = ()) -> DataFrame:
+    """``doc_id, source, size`` in words, sampling key and its bucket, and the columns to ``keep``.
 
     The quality weight is the share of different words among the words, with
     200 different words enough for full weight, and at least 0.05.
@@ -36,11 +36,11 @@ def keyed(docs: DataFrame, seed: int = 0, doc_id: str = "doc_id", text: str = "t
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 11) + 0.5) / F.lit(float(1 << 53))
     different = F.size(F.array_distinct("words")) / F.greatest(F.least("size", F.lit(200)), F.lit(1))
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(source).cast("string").alias("source"),
-                        words_of(text).alias("words"))
+                        words_of(text).alias("words"), *keep)
             .withColumn("size", F.size("words").cast("long"))
-            .select("doc_id", "source", "size",
-                    (-F.log(uniform) / F.greatest(F.least(different, F.lit(1.0)), F.lit(0.05))).alias("key"))
-            .withColumn("bucket", F.least(F.floor(BUCKETS * (1 - F.exp(-F.col("key")))), F.lit(BUCKETS - 1)).cast("int")))
+            .withColumn("key", (-F.log(uniform) / F.greatest(F.least(different, F.lit(1.0)), F.lit(0.05))))
+            .withColumn("bucket", F.least(F.floor(BUCKETS * (1 - F.exp(-F.col("key")))), F.lit(BUCKETS - 1)).cast("int"))
+            .drop("words"))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
@@ -122,6 +122,17 @@ def mix_sources(docs: DataFrame, **columns: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mix itself: rows of ``docs``, with all their columns, as often as the mix takes them.
+
+    Documents without words aren't taken.
+    """
+    plan = staged(mixing_plan(staged(keyed(docs), "mixing-keys")), "mixing-plan")
+    documents = keyed(docs, keep=[F.struct("*").alias("document")])
+    return (with_copies(documents, plan).where("copies > 0 AND size > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*"))
+
+
 def run_mixing(spark: SparkSession, folder: str) -> DataFrame:
     """The mix of all documents by source."""
     return mix_sources(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -23,43 +23,22 @@ from chartwise.llm.components import connected_components
 from chartwise.llm.staging import staged
 
 SHINGLE, BANDS, ROWS = 5, 10, 3
-RARE = 1e-3  # words in a smaller share of the texts all weigh the same
+RARE = 1e-2  # words in a smaller share of the texts all weigh the same
 SLICE = 8 << 20
 
 
-class Words(NamedTuple):
-    """Hashes of all words in a row; ``first`` has the start of each text."""
-
-    hashes: np.ndarray
-    first: np.ndarray
-
-
-def hashed_words(text: pa.StringArray) -> Words:
-    """64-bit hashes of the lower-cased (A-Z) words between ASCII white space."""
-    data, offsets = P.raw_bytes(text)
-    space = P.BYTE_CLASS[data] == P.SPACE
-    begins = space != np.concatenate([[True], space[:-1]])
-    data = np.where(space, np.uint8(32), data)
-    data[(data >= 65) & (data <= 90)] += 32
-    found = P.cut(data, offsets, begins)
-    hashes = np.fromiter((0 if w[0] == " " else xxhash.xxh64_intdigest(w) | 1 for w in found.distinct.to_pylist()),
-                         np.uint64, len(found.distinct))[found.codes]
-    word = hashes != 0
-    upto = np.concatenate([[0], np.cumsum(word)])
-    return Words(hashes[word], upto[found.first])
-
-
 def document_frequencies(docs: DataFrame) -> tuple[int, DataFrame]:
     """The number of texts, and in how many of them each word occurs (``word`` is its hash)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in P.text_slices(batches, max_bytes=SLICE):
-            words = hashed_words(texts)
-            distinct, code = np.unique(words.hashes, return_inverse=True)
+            words = P.lower_words(texts)
             owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-            pairs = np.unique(code * len(texts) + owner)
-            times = np.bincount(pairs // len(texts), minlength=len(distinct))
-            yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(times)], ["word", "texts"])
+            pairs = np.unique(words.codes * np.int64(len(texts)) + owner)
+            times = np.bincount(pairs // len(texts), minlength=len(words.hashes))
+            some = times > 0
+            yield pa.RecordBatch.from_arrays([pa.array(words.hashes[some].view(np.int64)), pa.array(times[some])],
+                                             ["word", "texts"])
 
     return docs.count(), docs.select("text").mapInArrow(count, "word long, texts long").groupBy("word").agg(
         F.sum("texts").alias("texts"))
@@ -75,9 +54,8 @@ class Idf:
         self.values = np.append(1 + np.log(max(total, 1) / texts[order]), self.most)
 
     def of(self, words: np.ndarray) -> np.ndarray:
-        distinct, code = np.unique(words, return_inverse=True)
-        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
-        return np.where(self.words[at] == distinct, self.values[at], self.most)[code]
+        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
+        return np.where(self.words[at] == words, self.values[at], self.most)
 
 
 def common_words(docs: DataFrame) -> Idf:
@@ -92,7 +70,7 @@ def common_words(docs: DataFrame) -> Idf:
 
 
 class Shingles(NamedTuple):
-    """Distinct shingles of each text with their weights; ``first`` as in Words."""
+    """Distinct shingles of each text with their weights; ``first`` the start of each text."""
 
     hashes: np.ndarray
     weights: np.ndarray
@@ -104,18 +82,18 @@ def weighted_shingles(text: pa.StringArray, idf: Idf) -> Shingles:
 
     A text of fewer than five words is one shingle; an empty one has none.
     """
-    words = hashed_words(text)
+    words = P.lower_words(text)
     counts = np.diff(words.first)
     number = np.where(counts > 0, np.maximum(counts - SHINGLE + 1, 1), 0)
     at = P.ragged(words.first[:-1], number)
     stop = np.repeat(words.first[1:], number)
     owner = np.repeat(np.arange(len(text)), number)
-    word_idf = idf.of(words.hashes)
+    word_hash, word_idf = words.hashes[words.codes], idf.of(words.hashes)[words.codes]
     hashes, weight, held = np.zeros(len(at), np.uint64), np.zeros(len(at)), np.zeros(len(at))
     for k in range(SHINGLE):
         inside = at + k < stop
-        i = np.minimum(at + k, max(len(words.hashes) - 1, 0))
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, words.hashes[i], 0)
+        i = np.minimum(at + k, len(word_hash) - 1)
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + np.where(inside, word_hash[i], np.uint64(0))
         hashes ^= hashes >> np.uint64(29)
         weight += np.where(inside, word_idf[i], 0)
         held += inside
@@ -254,6 +232,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id",
         "doc_id", "group_id", "group_size", "n_links", (F.col("doc_id") == F.col("group_id")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs``, with all its columns, with one document of each group of near copies."""
+    dropped = staged(near_copies(docs).where("NOT kept").select("doc_id").distinct(), "dropped-near-copies")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def run_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return near_copies(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Classes of the 256 byte values. Bytes above 127 belong to longer characters.
 OTHER, SPACE, LETTER, DIGIT, PUNCT, APOSTROPHE = range(6)
@@ -69,6 +70,29 @@ def cut(data: np.ndarray, offsets: np.ndarray, begins: np.ndarray) -> Pieces:
     return Pieces(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(at, offsets))
 
 
+class Words(NamedTuple):
+    """``hashes[codes[first[i]:first[i + 1]]]`` are the hashed words of text ``i``."""
+
+    hashes: np.ndarray
+    codes: np.ndarray
+    first: np.ndarray
+
+
+def lower_words(text: pa.StringArray) -> Words:
+    """64-bit hashes, never 0, of the lower-cased (A-Z) words between ASCII white space."""
+    data, offsets = raw_bytes(text)
+    space = BYTE_CLASS[data] == SPACE
+    begins = space != np.concatenate([[True], space[:-1]])
+    data = np.where(space, np.uint8(32), data)
+    data[(data >= 65) & (data <= 90)] += 32
+    found = cut(data, offsets, begins)
+    hashes = np.fromiter((0 if w[0] == " " else xxhash.xxh64_intdigest(w) or 1 for w in found.distinct.to_pylist()),
+                         np.uint64, len(found.distinct))
+    word = hashes[found.codes] != 0
+    upto = np.concatenate([[0], np.cumsum(word)])
+    return Words(hashes, found.codes[word], upto[found.first])
+
+
 def before(kind: np.ndarray) -> np.ndarray:
     """The class of the byte before each byte; white space before the first."""
     return np.concatenate([np.array([SPACE], np.uint8), kind[:-1]])
