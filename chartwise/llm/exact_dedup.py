@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from chartwise.llm.staging import staged
 from chartwise.session import checkpoint_root
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+# State is kept on disk. Without preallocation, which takes some 4 MB per
+# partition however little it holds, disk use follows the number of digests.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def content(text: str) -> Column:
@@ -41,14 +46,16 @@ def seen_digests(keys: DataFrame, batches: int = 2) -> DataFrame:
     def write(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{root}/changes/batch={batch}")
 
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
     try:
         query = (state.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     changes = spark.read.option("basePath", f"{root}/changes").parquet(f"{root}/changes/batch=*")
     last = F.max_by(F.struct("keep", "group_size"), "batch")
     return changes.groupBy("digest").agg(last.alias("last")).select("digest", "last.*")
