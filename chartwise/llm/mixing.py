@@ -118,7 +118,7 @@ def mix_sources(docs: DataFrame, **columns: str) -> DataFrame:
     table gives an empty result.
     """
     keys = staged(keyed(docs, **columns), "mixing-keys")
-    return with_copies(keys, mixing_plan(keys)).select(
+    return with_copies(keys, staged(mixing_plan(keys), "mixing-plan")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
