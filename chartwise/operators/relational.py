@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,43 +17,16 @@ from pyspark.sql import functions as F
 from chartwise.session import checkpoint_root
 
 
-# Largest side, in rows, that is ever marked for broadcast (tens of MB for the
-# narrow key tables it is used on).
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Persist ``df`` and mark it for broadcast when it has at most ``max_rows`` rows.
-
-    The size is counted, not estimated; a larger input is returned
-    (persisted) unmarked, and the join falls back to a shuffle join with
-    adaptive skew handling. Persisted data is recomputed from its lineage if
-    an executor is lost.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
-
-
-def compact(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
-    """Checkpoint ``df`` and persist it in about ``rows / rows_per_partition``
-    partitions.
+def compact(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the cluster's ``spark.checkpoint.dir``.
 
     Iterative learners run one Spark job per tree level, often several fits
-    at a time. The checkpoint (into the cluster's ``spark.checkpoint.dir``)
-    cuts the lineage, so every job plans over a plain scan instead of the
-    whole preparation, and blocks lost with an executor are re-read rather
-    than recomputed. On a training table of modest size, fewer, fuller
-    partitions cut the per-task overhead of every job, while a large table
-    keeps one partition per ``rows_per_partition`` rows.
+    at a time. The checkpoint cuts the lineage, so every job plans over a
+    plain scan instead of the whole preparation, and nothing stays cached that
+    a later run over changed inputs could be answered from.
     """
     checkpoint_root(df.sparkSession)
-    base = df.checkpoint()
-    n = base.count()
-    k = max(1, -(-n // rows_per_partition))
-    out = base.coalesce(k) if k < base.rdd.getNumPartitions() else base
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    return df.checkpoint()
 
 
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -32,7 +32,7 @@ from chartwise import config as cfg
 from chartwise.functions.scalar import composite_key
 from chartwise.functions.time import elapsed_hours, hour_bucket
 from chartwise.operators.joins import band_join
-from chartwise.operators.relational import broadcast_if_small, key_violations, top_n_per_key
+from chartwise.operators.relational import key_violations, top_n_per_key
 from chartwise.operators.timeseries import (
     densify_fill_one_step, rate_of_change, rolling_stats, series_coverage, time_since_previous,
 )
@@ -65,7 +65,7 @@ def cohort_vitals(cohort: DataFrame, chartevents: DataFrame,
                 .select("stay_id", "charttime", "itemid", "valuenum"))
     routed = [F.when(F.col("itemid").isin(list(codes[k])), v).alias(_READING_NAMES[k])
               for k in VITALS]
-    stays = broadcast_if_small(cohort.select(*COHORT_COLS))
+    stays = cohort.select(*COHORT_COLS)
     return (readings.join(stays, "stay_id", "inner")
             .select(*COHORT_COLS, "charttime", hour_bucket("charttime").alias("hour_bucket"),
                     *routed))
@@ -253,11 +253,10 @@ def onset_relative_panel(panel1: DataFrame, sepsis3: DataFrame) -> DataFrame:
     A stay without a septic episode has NULL ``onset_time``, flag and hours,
     because -1 is a valid offset.
 
-    The onset table has one row per septic stay; it is broadcast only when
-    its counted size allows, otherwise joined by stay (the panel holds at
-    most one row per stay and hour, so no task receives raw readings).
+    The panel holds at most one row per stay and hour, so the join by stay
+    brings no raw readings together in one task.
     """
-    onset = broadcast_if_small(sepsis_onset_times(sepsis3))
+    onset = sepsis_onset_times(sepsis3)
     onset_hour = hour_bucket("onset_time")
     flag = F.when(F.col("onset_time").isNotNull(),
                   F.when(F.col("hour_bucket") < onset_hour, F.lit(0)).otherwise(F.lit(1)))

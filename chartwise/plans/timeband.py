@@ -21,7 +21,6 @@ eligible stays before any band join. :func:`temporal_shock_stays` answers
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,9 +135,11 @@ def temporal_shock(excluded: DataFrame, shock_ev: DataFrame, band_hours: float =
     """Every distinct combination of a post-admission confirmed-sepsis row and
     a (vasopressor, hypotension, lactate) triple of the same stay with the
     vasopressor and lactate times each within ±``band_hours`` of the
-    hypotension time (so they may be twice the band apart)."""
+    hypotension time (so they may be twice the band apart).
+
+    Both inputs hold distinct rows, so the combinations are distinct too."""
     stays = excluded.select("stay_id").distinct()
-    ev = shock_ev.join(stays, "stay_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    ev = shock_ev.join(stays, "stay_id", "left_semi")
     hypo = _kind(ev, "hypotension", "hypotension_time")
     vaso = _kind(ev, "vasopressor", "vasopressor_starttime")
     lact = _kind(ev, "lactate", "high_lactate_time")
@@ -147,8 +148,7 @@ def temporal_shock(excluded: DataFrame, shock_ev: DataFrame, band_hours: float =
                         lact, ["stay_id"], "hypotension_time", "high_lactate_time",
                         band_hours, band_hours)
     return (excluded.join(triples, "stay_id", "inner")
-            .select(*COMBO_COLS, "vasopressor_starttime", "hypotension_time", "high_lactate_time")
-            .distinct())
+            .select(*COMBO_COLS, "vasopressor_starttime", "hypotension_time", "high_lactate_time"))
 
 
 def temporal_shock_stays(excluded: DataFrame, shock_ev: DataFrame,
@@ -156,7 +156,7 @@ def temporal_shock_stays(excluded: DataFrame, shock_ev: DataFrame,
     """Distinct (subject, stay) pairs meeting :func:`temporal_shock`'s test,
     found with two band semi-joins instead of the combinations."""
     stays = excluded.select("stay_id").distinct()
-    ev = shock_ev.join(stays, "stay_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+    ev = shock_ev.join(stays, "stay_id", "left_semi")
     hypo = _kind(ev, "hypotension", "hypotension_time")
     with_vaso = band_join(hypo, _kind(ev, "vasopressor", "vasopressor_starttime"), ["stay_id"],
                           "hypotension_time", "vasopressor_starttime", band_hours, band_hours,
@@ -183,11 +183,10 @@ def _eligible(t) -> DataFrame:
 
 
 def _excluded(t) -> DataFrame:
-    """Post-admission confirmed sepsis, persisted: several branches of the
-    shock queries read it."""
+    """Post-admission confirmed sepsis."""
     confirmed = culture_confirmed_sepsis(
         _eligible(t), sepsis_evidence(t.sofa, t.sepsis3, t.microbiologyevents))
-    return exclude_on_admission(confirmed, t.icustays).persist(StorageLevel.MEMORY_AND_DISK)
+    return exclude_on_admission(confirmed, t.icustays)
 
 
 def run_adult_first_stays(spark: SparkSession, root: str) -> DataFrame:

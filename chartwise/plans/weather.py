@@ -24,7 +24,7 @@ from chartwise.functions.scalar import nan_to_null
 from chartwise.functions.time import day_index
 from chartwise.operators.ordering import bucketed_positions, hashed_positions
 from chartwise.operators.quantiles import exact_medians
-from chartwise.operators.relational import broadcast_if_small, null_profile
+from chartwise.operators.relational import null_profile
 from chartwise.operators import stats
 from chartwise.plans._io import output_path, tables
 from chartwise.sources.sinks import replace_table
@@ -41,8 +41,8 @@ POSITION_BLOCK_ROWS = 4096
 
 
 def _station_counts(df: DataFrame, name: str = "_n") -> DataFrame:
-    """Rows per station, marked for broadcast when the station count allows."""
-    return broadcast_if_small(df.groupBy("station_id").agg(F.count(F.lit(1)).alias(name)))
+    """Rows per station."""
+    return df.groupBy("station_id").agg(F.count(F.lit(1)).alias(name))
 
 
 def weather_daily_series(station_weather: DataFrame) -> DataFrame:
@@ -144,19 +144,23 @@ def _moments(df: DataFrame, weight: Column | None = None) -> DataFrame:
     row per station."""
     w = weight if weight is not None else F.lit(1.0)
     weighted = df.withColumn("_w", w)
-    first = broadcast_if_small(weighted.groupBy("station_id").agg(*[
+    first = weighted.groupBy("station_id").agg(*[
         F.try_divide(F.sum(F.when(F.col(m).isNotNull(), F.col("_w") * F.col(m))),
                      F.sum(F.when(F.col(m).isNotNull(), F.col("_w")))).alias(f"mean_{m}")
-        for m in MEASURES]))
+        for m in MEASURES])
     centred = weighted.join(first, "station_id", "inner")
     second = centred.groupBy("station_id").agg(*[
         F.try_divide(F.sum(F.when(F.col(m).isNotNull(),
                                   F.col("_w") * (F.col(m) - F.col(f"mean_{m}")) ** 2)),
                      F.sum(F.when(F.col(m).isNotNull(), F.col("_w")))).alias(f"var_{m}")
+        for m in MEASURES], *[
+        # The mean of a constant may miss it by a rounding error; its deviation is still 0.
+        (F.min(F.when(F.col("_w") > 0, F.col(m))) == F.max(F.when(F.col("_w") > 0, F.col(m)))).alias(f"constant_{m}")
         for m in MEASURES])
-    return broadcast_if_small(first.join(second, "station_id", "inner").select(
+    return first.join(second, "station_id", "inner").select(
         "station_id", *[F.col(f"mean_{m}") for m in MEASURES],
-        *[F.sqrt(F.col(f"var_{m}")).alias(f"std_{m}") for m in MEASURES]))
+        *[F.when(F.col(f"constant_{m}"), 0.0).otherwise(F.sqrt(F.col(f"var_{m}"))).alias(f"std_{m}")
+          for m in MEASURES])
 
 
 def _scale(df: DataFrame, moments: DataFrame) -> DataFrame:
