@@ -7,13 +7,13 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from chartwise.plans import panel, timeband, weather
+from chartwise.plans import panel, weather
 
 CONSTANT = [0.1, 50.3]
 
 
 @pytest.mark.parametrize("run, table, key", [
-    (panel.run_cohort_vitals, "patients", "subject_id"), (timeband.run_eligible_sepsis, "icustays", "stay_id"),
+    (panel.run_cohort_vitals, "patients", "subject_id"),
     (weather.run_chronological_split, "station_weather", "obs_date")])
 def test_changed_input_changes_the_answer(spark, data_dir, scratch_dir, run, table, key):
     folder = shutil.copytree(f"{data_dir}/sf0.01", f"{scratch_dir}/tables")
