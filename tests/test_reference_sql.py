@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import pytest
 
-from chartwise.plans import cohort, exploration, keys_only, panel, papers, timeband, weather
+from chartwise.plans import (
+    cohort, cohort_reports, exploration, keys_only, panel, papers, shock_warning, timeband, weather,
+)
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -32,6 +34,8 @@ CASES = [
     (exploration, "admission_history"), (exploration, "icu_outcomes"),
     (exploration, "sofa_timeline"), (exploration, "anchor_aligned_vitals"),
     (exploration, "admission_sepsis_report"), (exploration, "patient_timeline"),
+    (shock_warning, "shock_onset"), (shock_warning, "shock_warning_samples"),
+    (cohort_reports, "cohort_attrition"), (cohort_reports, "scenario_outcomes"),
     (weather, "weather_daily_series"), (weather, "weather_null_profile"),
     (weather, "impute_median"), (weather, "autocorrelation"), (weather, "make_sequences"),
     (weather, "chronological_split"), (weather, "standardize_features"),
