@@ -25,6 +25,18 @@ def test_classifier_recall_beats_previous_day(spark, data_dir):
     assert preds.where("probability < 0 OR probability > 1").count() == 0
 
 
+def test_classifier_search_scores_like_cross_validation(spark, data_dir):
+    features, folds = classification.prepared_features(spark, f"{data_dir}/sf0.001")
+    trials, winner = classification.tune_classifier(features, folds, n_trials=2)
+    sampled = classification.sample_trials(2)
+    scores = {r["trial"]: r["score"] for r in trials.collect()}
+    assert winner == sampled[trials.where("best").first()["trial"] - 1]
+    assert winner.trees == classification.TreeParams().trees
+    for trial, params in enumerate(sampled, 1):
+        checked = classification.classifier_cross_validation(features, folds, params)
+        assert scores[trial] == pytest.approx(checked.where("fold IS NULL").first()["recall"])
+
+
 def test_forecaster_within_bound_of_persistence(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     table, moments = forecasting.prepared_sequences(spark, root)

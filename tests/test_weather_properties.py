@@ -42,7 +42,7 @@ def test_pearson_matches_numpy_on_persistence_pairs(spark, data_dir):
 
 def test_small_classifier_search_marks_one_best(spark, data_dir):
     features, folds = classification.prepared_features(spark, f"{data_dir}/sf0.001")
-    trials, winner = classification.tune_classifier(features, folds, n_trials=3, search_trees=3,
+    trials, winner = classification.tune_classifier(features, folds, n_trials=3, trees=3,
                                                     parallelism=3)
     rows = sorted(trials.collect(), key=lambda r: r["trial"])
     assert [r["trial"] for r in rows] == [1, 2, 3]
