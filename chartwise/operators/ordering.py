@@ -21,18 +21,16 @@ MAX_BUCKETS = 4096
 
 
 def hashed_positions(df: DataFrame, groups: Sequence[str], seed: int, identity: Sequence[str],
-                     n_buckets: int = 64, name: str = "position") -> DataFrame:
+                     name: str = "position") -> DataFrame:
     """0-based position of each row within ``groups`` in a seeded shuffled order.
 
-    The order is (bucket, hash) with ``hash = xxhash64(seed, *identity)`` and
-    ``bucket = hash mod n_buckets``: the same seed always gives the same
-    order. Ranking runs per (group, bucket), so a group holding most rows is
-    still ranked by ``n_buckets`` tasks.
+    The order is that of ``xxhash64(seed, *identity)``: the same seed always
+    gives the same order. Rows are ranked per group and hash range (the top 12
+    bits), so a group holding most rows is still ranked by up to 4096 tasks.
     """
-    n_buckets = max(1, min(int(n_buckets), MAX_BUCKETS))
     groups = list(groups)
     hashed = (df.withColumn("_hash", F.xxhash64(F.lit(seed), *[F.col(c) for c in identity]))
-                .withColumn("_bucket", F.pmod(F.col("_hash"), F.lit(n_buckets))))
+                .withColumn("_bucket", F.shiftright("_hash", 52)))
     counts = hashed.groupBy(*groups, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -48,13 +46,16 @@ def hashed_positions(df: DataFrame, groups: Sequence[str], seed: int, identity:
             .drop("_hash", "_bucket", "_offset", "_r"))
 
 
-def range_buckets(df: DataFrame, col: str, n_buckets: int = 64,
+def range_buckets(df: DataFrame, col: str, n_buckets: int | None = None,
                   name: str = "_bucket") -> DataFrame:
     """Assign ordered buckets by approximate quantiles of ``col``.
 
+    By default there are as many buckets as shuffle partitions.
+
     Bucket ``i`` holds values below those of bucket ``i + 1``. Only the
     ``n_buckets - 1`` boundaries reach the driver. NULL values get NULL.
     """
+    n_buckets = n_buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     n_buckets = max(1, min(int(n_buckets), MAX_BUCKETS))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cut = df.select(F.col(col).cast("double").alias("_v")).where(
@@ -72,7 +73,7 @@ def range_buckets(df: DataFrame, col: str, n_buckets: int = 64,
 
 
 def running_totals(df: DataFrame, order_col: str, value_cols: Sequence[str],
-                   descending: bool = False, n_buckets: int = 64,
+                   descending: bool = False, n_buckets: int | None = None,
                    suffix: str = "_cum") -> DataFrame:
     """Running sums of ``value_cols`` in global ``order_col`` order.
 

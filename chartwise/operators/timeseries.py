@@ -121,20 +121,16 @@ def densify_fill_one_step(df: DataFrame, keys: Sequence[str], hour_col: str,
     for c in cols:
         base = base.withColumn(f"_prev_{c}", F.lag(c).over(w))
     after_prev = F.col("_prev_h") == F.col("_h") - 1
-    h = F.col("_h")
+    h, x = F.col("_h"), F.col("_x")
     last = F.greatest(F.coalesce(F.col("_next_h") - 1, h), h)
 
-    def grid_row(x: Column) -> Column:
-        values = []
-        for c in cols:
-            filled = F.coalesce(F.col(c), F.when(after_prev, F.col(f"_prev_{c}")))
-            values.append(F.when(x == h, filled).when(x == h + 1, F.col(c)).alias(c))
-        return F.struct(x.alias("_h"), *values)
-
-    rows = F.transform(F.sequence(h, last), grid_row)
-    return (base.select(*keys, F.explode(rows).alias("_r"))
-            .select(*keys, hour_from_index(F.col("_r._h")).alias(hour_col),
-                    *[F.col(f"_r.{c}").cast(df.schema[c].dataType).alias(c) for c in cols]))
+    def value(c: str) -> Column:
+        filled = F.coalesce(F.col(c), F.when(after_prev, F.col(f"_prev_{c}")))
+        return F.when(x == h, filled).when(x == h + 1, F.col(c)).cast(df.schema[c].dataType).alias(c)
+
+    # Only hour numbers are exploded, so a gap of many years stays a small array.
+    return (base.withColumn("_x", F.explode(F.sequence(h, last)))
+            .select(*keys, hour_from_index(x).alias(hour_col), *[value(c) for c in cols]))
 
 
 def time_since_previous(df: DataFrame, keys: Sequence[str], ts: str,

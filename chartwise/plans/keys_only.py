@@ -1,9 +1,8 @@
 """Keys-only cohort variant: adult first stays of 24 h or more, sepsis
 criteria, and shock found through the item dictionary's label text.
 
-The dictionary lookup is a broadcast semi-join: the item dictionary is a
-dimension whose size is the number of distinct item codes, independent of
-the fact tables.
+The few matching codes are read from the item dictionary first, so that the
+scans of the fact tables can filter on them.
 """
 
 from __future__ import annotations
@@ -54,13 +53,17 @@ def dictionary_shock(new_onset: DataFrame, inputevents: DataFrame, chartevents:
                      lactate_above: float = cfg.LACTATE_ABOVE) -> DataFrame:
     """Shock flag of new-onset septic stays, with drug and lab items chosen
     by a lower-cased substring of their dictionary label (no pressure test)."""
-    vaso_items = d_items.where(label_matches("label", vasopressor_text)).select("itemid")
-    lact_items = d_items.where(label_matches("label", lactate_text)).select("itemid")
-    vaso = inputevents.join(F.broadcast(vaso_items), "itemid", "left_semi").select("stay_id")
-    v = F.col("valuenum")
-    lact = (chartevents.where(v.isNotNull() & ~F.isnan(v) & (v > lactate_above))
-            .join(F.broadcast(lact_items), "itemid", "left_semi").select("stay_id"))
+
+    def codes(text: str) -> list[int]:
+        # The dictionary has one row per item code, however many events there are.
+        found = d_items.where(label_matches("label", text) & F.col("itemid").isNotNull())
+        return sorted({r["itemid"] for r in found.select("itemid").collect()})
+
     base = new_onset.select("subject_id", "stay_id")
+    v = F.col("valuenum")
+    vaso = inputevents.where(F.col("itemid").isin(codes(vasopressor_text))).join(base, "stay_id", "left_semi")
+    lact = (chartevents.where(F.col("itemid").isin(codes(lactate_text)) & ~F.isnan(v) & (v > lactate_above))
+            .join(base, "stay_id", "left_semi"))
     flagged = flag_exists(flag_exists(base, vaso, ["stay_id"], "_vaso"), lact, ["stay_id"], "_lact")
     return flagged.select("subject_id", "stay_id",
                           (F.col("_vaso") & F.col("_lact")).alias("has_shock"))

@@ -4,31 +4,21 @@ Readings arrive in storage order, so a reading may land days after its
 chart hour; none is dropped for lateness. Instead of holding every
 (stay, hour) group in the stream's state store, each micro-batch is reduced
 to mergeable partial aggregates (count, sum, minimum, maximum per vital) and
-upserted into a table keyed by stay and hour:
-
-* the table is partitioned by the day of the hour, and a batch rewrites
-  only the days it touches (dynamic partition overwrite);
-* every row carries ``last_batch``, the id of the last batch merged into its
-  day. A replayed batch (after a failure or restart) finds its days already
-  stamped and skips them, so no reading is counted twice; days it had not
-  reached are applied.
-
-The merged rows are checkpointed into the cluster's checkpoint folder
-before they overwrite their days, so the write never reads the files it
-replaces. Averages are computed when the table is read.
+written to a folder of its own, ``batch=<id>``. Nothing written by an earlier
+batch is ever changed: a batch that is repeated after a failure replaces only
+its own folder, so no reading is lost or counted twice. Partials of the same
+hour are merged, and averages computed, when the table is read.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import config as cfg
 from chartwise.functions.time import hour_bucket
-from chartwise.session import checkpoint_root
 from chartwise.sources.tables import SCHEMAS
 
 VITALS = ["hr", "rr", "spo2", "map"]
@@ -73,49 +63,15 @@ def finalize(partials: DataFrame) -> DataFrame:
     return partials.select(*cols)
 
 
-def _read_days(spark: SparkSession, table_path: str, days) -> DataFrame | None:
-    """The table's rows for ``days``, or ``None`` before the first write."""
-    try:
-        return spark.read.parquet(table_path).where(F.col("day").isin(days))
-    except AnalysisException:
-        return None
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Merge one micro-batch of readings into the table at ``table_path``.
-
-    Idempotent per batch id: days already stamped with this or a later
-    batch are left alone.
-    """
-    spark = batch.sparkSession
-    partials = hourly_partials(batch).withColumn("day", F.to_date("hour_bucket"))
-    days = [r["day"] for r in partials.select("day").distinct().collect()]
-    if not days:
-        return
-    current = _read_days(spark, table_path, days)
-    if current is not None:
-        done = {r["day"] for r in current.groupBy("day").agg(
-            F.max("last_batch").alias("b")).where(F.col("b") >= batch_id).collect()}
-        days = [d for d in days if d not in done]
-        if not days:
-            return
-        current = current.where(F.col("day").isin(days)).drop("last_batch")
-        partials = partials.where(F.col("day").isin(days))
-        combined = current.unionByName(partials)
-    else:
-        combined = partials
-    checkpoint_root(spark)
-    merged = (merge_partials(combined).withColumn("day", F.to_date("hour_bucket"))
-              .withColumn("last_batch", F.lit(batch_id).cast("bigint"))).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table_path))
+def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Write one micro-batch's partial aggregates, replacing an earlier try of the same batch."""
+    hourly_partials(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
 
 def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path: str,
                                checkpoint_dir: str, files_per_batch: int = 1,
                                available_now: bool = True):
-    """Stream the Parquet chart readings under ``source_dir`` into the keyed
-    table at ``table_path``.
+    """Stream the Parquet chart readings under ``source_dir`` into the table at ``table_path``.
 
     ``checkpoint_dir`` holds the stream's progress; restarting with the same
     folder resumes after the last committed batch. With ``available_now``
@@ -124,7 +80,7 @@ def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path:
     stream = (spark.readStream.schema(SCHEMAS["chartevents"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     writer = (stream.writeStream.foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table_path))
+        lambda df, batch_id: write_batch(df, batch_id, table_path))
         .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -132,18 +88,20 @@ def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path:
 
 
 def read_hourly_vitals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current hourly statistics from the keyed table."""
-    return finalize(spark.read.parquet(table_path))
+    """The current hourly statistics over all batches written so far."""
+    return finalize(merge_partials(spark.read.parquet(table_path)))
 
 
-def run_hourly_vitals_stream(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def run_hourly_vitals_stream(spark: SparkSession, source_dir: str, out_dir: str,
+                             files_per_batch: int = 1) -> DataFrame:
     """Process every reading under ``source_dir`` and return the statistics.
 
     The table and the stream checkpoint live under ``out_dir``; running
     again with new files resumes where the last run stopped.
     """
     table = os.path.join(out_dir, "hourly_vitals")
-    query = start_hourly_vitals_stream(spark, source_dir, table, os.path.join(out_dir, "_stream"))
+    query = start_hourly_vitals_stream(spark, source_dir, table, os.path.join(out_dir, "_stream"),
+                                       files_per_batch)
     query.awaitTermination()
     return read_hourly_vitals(spark, table)
 

@@ -143,7 +143,7 @@ def test_running_totals_and_hashed_positions(spark):
     for r in out:
         assert r["v_cum"] == sum(v for s, v in rows if s >= r["s"])
     pos = hashed_positions(df.withColumn("id", F.monotonically_increasing_id()), ["v"], 5,
-                           ["id"], n_buckets=6)
+                           ["id"])
     for g in pos.groupBy("v").agg(F.collect_list("position").alias("p")).collect():
         assert sorted(g["p"]) == list(range(len(g["p"])))
 
