@@ -3,15 +3,25 @@
 * :func:`shock_onset` – the time at which a shock stay first met every criterion
 * :func:`shock_warning_samples` – six hours of vital signs per patient hour,
   labelled by whether shock begins within the next six hours
+* :func:`shock_probabilities` – for every sample, the probability from a model
+  that has not seen the patient
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import config as cfg
 from chartwise.functions.time import elapsed_hours, shift_hours
+from chartwise.operators import stats
+from chartwise.operators.ordering import hashed_positions
+from chartwise.operators.relational import compact
 from chartwise.plans._io import output_path, tables
 from chartwise.plans.cohort import LABELLED_COHORT_SQL, cohort_from
 from chartwise.plans.panel import WINDOW_FEATURES_6H_SQL, panel1_from, window_features_6h
@@ -19,6 +29,8 @@ from chartwise.sources.sinks import replace_table
 
 CRITERIA = ["sepsis_time", "vasopressor_time", "evidence_time"]
 FEATURES = ["avg_hr_6h", "avg_rr_6h", "avg_spo2_6h", "avg_map_6h", "max_sofa_6h"]
+LABEL = "shock_within_6h"
+FOLDS = 3
 
 
 def shock_onset(cohort: DataFrame, icustays: DataFrame, sepsis3: DataFrame, inputevents: DataFrame,
@@ -67,6 +79,59 @@ def shock_warning_samples(features: DataFrame, onset: DataFrame, ahead_hours: in
                     F.coalesce(soon, F.lit(False)).cast("int").alias(f"shock_within_{ahead_hours}h")))
 
 
+def patient_folds(samples: DataFrame, seed: int = 0) -> DataFrame:
+    """``subject_id, fold``: patients with and without a positive sample are
+    each dealt evenly to the folds."""
+    patients = samples.groupBy("subject_id").agg(F.max(LABEL).alias("shocked"))
+    dealt = hashed_positions(patients, ["shocked"], seed, ["subject_id"])
+    return dealt.select("subject_id", (F.col("position") % FOLDS).cast("int").alias("fold"))
+
+
+def fit_shock_model(table: DataFrame) -> GBTClassificationModel | None:
+    """Boosted trees on ``features``; ``None`` when ``table`` lacks one of the labels."""
+    if table.select(LABEL).distinct().count() < 2:
+        return None
+    return GBTClassifier(labelCol=LABEL, maxDepth=5, maxIter=20, seed=0, checkpointInterval=10).fit(table)
+
+
+def shock_probabilities(samples: DataFrame) -> tuple[DataFrame, GBTClassificationModel | None]:
+    """``samples`` with ``fold`` and ``probability``, and a model fitted on all of them.
+
+    A row's probability comes from a model fitted on the other folds, which
+    hold none of the patient's rows. It is 0 where those lack one of the
+    labels. A missing feature enters as -1, below any real value, so that trees
+    can tell it apart.
+    """
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(f"_{c}") for c in FEATURES]
+    rows = samples.join(patient_folds(samples), "subject_id").select("*", *filled)
+    table = compact(VectorAssembler(inputCols=[f"_{c}" for c in FEATURES], outputCol="features").transform(rows))
+    with ThreadPoolExecutor(FOLDS + 1) as pool:
+        *models, whole = pool.map(fit_shock_model, [
+            *(table.where(F.col("fold") != fold) for fold in range(FOLDS)), table])
+
+    def scored(fold: int) -> DataFrame:
+        held_out, model = table.where(F.col("fold") == fold), models[fold]
+        probability = F.lit(0.0) if model is None else vector_to_array("probability")[1]
+        return (model.transform(held_out) if model else held_out).select(
+            *samples.columns, "fold", probability.alias("probability"))
+
+    out = scored(0)
+    for fold in range(1, FOLDS):
+        out = out.unionByName(scored(fold))
+    return out, whole
+
+
+def auc_by_lead_time(scored: DataFrame, ahead_hours: int = 6) -> DataFrame:
+    """ROC area over all rows (``lead_hours`` NULL), and with only those
+    positive rows whose shock begins in the given hour from now."""
+    lead = F.ceil("hours_to_shock")
+    out = stats.roc_auc(scored, LABEL, "probability").select(F.lit(None).cast("int").alias("lead_hours"), "auc")
+    for hours in range(1, ahead_hours + 1):
+        some = scored.where((F.col(LABEL) == 0) | (lead == hours))
+        out = out.unionByName(stats.roc_auc(some, LABEL, "probability").select(F.lit(hours).alias("lead_hours"), "auc"))
+    return out
+
+
 # --- entry points -------------------------------------------------------------
 
 def run_shock_onset(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +145,20 @@ def run_shock_warning_samples(spark: SparkSession, root: str, out_dir: str | Non
     return replace_table(samples, output_path(spark, "shock_warning_samples", out_dir))
 
 
+def run_shock_warning_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Probability of septic shock within six hours, for every patient hour.
+
+    Writes the scored rows and their ROC areas by lead time as tables and
+    saves the model fitted on all rows.
+    """
+    scored, model = shock_probabilities(run_shock_warning_samples(spark, root, out_dir))
+    table = replace_table(scored, output_path(spark, "shock_warning_scores", out_dir))
+    replace_table(auc_by_lead_time(table), output_path(spark, "shock_warning_auc", out_dir))
+    if model:
+        model.write().overwrite().save(output_path(spark, "shock_warning_model", out_dir))
+    return table.select("subject_id", "stay_id", "prediction_time", LABEL, "fold", "probability")
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------
 
 SHOCK_ONSET_SQL = f"""

@@ -4,10 +4,11 @@ and the forecaster search must report scores that are its folds' mean errors."""
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from chartwise.operators import stats
-from chartwise.plans import classification, forecasting, weather
+from chartwise.plans import classification, forecasting, shock_warning, weather
 
 
 def test_classifier_recall_beats_previous_day(spark, data_dir):
@@ -71,3 +72,25 @@ def test_forecaster_search_scores_are_fold_means(spark, data_dir):
     winner = trials.where("best").first()
     assert candidates[winner["trial"] - 1] == best
     assert winner["mean_validation_mae"] == min(s for s in scores.values() if s is not None)
+
+
+def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):
+    out = shock_warning.run_shock_warning_job(spark, f"{data_dir}/sf0.01", scratch_dir)
+    samples = spark.read.parquet(f"{scratch_dir}/shock_warning_samples")
+    assert out.count() == samples.count() == out.select("stay_id", "prediction_time").distinct().count()
+    assert out.where("probability IS NULL OR probability < 0 OR probability > 1").count() == 0
+    patients = out.groupBy("subject_id").agg(F.count_distinct("fold").alias("folds"), F.max("fold").alias("fold"),
+                                             F.max("shock_within_6h").alias("shocked")).collect()
+    assert all(p["folds"] == 1 for p in patients)
+    for shocked in (0, 1):
+        sizes = [sum(p["fold"] == f and p["shocked"] == shocked for p in patients) for f in range(3)]
+        assert max(sizes) - min(sizes) <= 1
+    areas = {r["lead_hours"]: r["auc"] for r in spark.read.parquet(f"{scratch_dir}/shock_warning_auc").collect()}
+    assert set(areas) == {None, 1, 2, 3, 4, 5, 6}
+    assert GBTClassificationModel.load(f"{scratch_dir}/shock_warning_model").getNumTrees == 20
+
+
+def test_shock_probabilities_without_positive_rows(spark, data_dir, scratch_dir):
+    samples = shock_warning.run_shock_warning_samples(spark, f"{data_dir}/sf0.001", scratch_dir).where("shock_within_6h = 0")
+    scored, model = shock_warning.shock_probabilities(samples)
+    assert model is None and scored.count() == samples.count() and scored.where("probability != 0").count() == 0
