@@ -8,7 +8,8 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from chartwise.operators import stats
-from chartwise.plans import classification, forecasting, shock_warning, weather
+from chartwise.plans import classification, forecasting, shock_warning, storm_warning, weather
+from tests.oracle import rows_of_spark
 
 
 def test_classifier_recall_beats_previous_day(spark, data_dir):
@@ -94,3 +95,30 @@ def test_shock_probabilities_without_positive_rows(spark, data_dir, scratch_dir)
     samples = shock_warning.run_shock_warning_samples(spark, f"{data_dir}/sf0.001", scratch_dir).where("shock_within_6h = 0")
     scored, model = shock_warning.shock_probabilities(samples)
     assert model is None and scored.count() == samples.count() and scored.where("probability != 0").count() == 0
+
+
+def test_storm_warning_job_is_near_the_previous_day_at_least(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.01"
+    out = storm_warning.run_storm_warning_job(spark, root, scratch_dir)
+    series = weather.series_from(spark, root)
+    ahead = series.groupBy("station_id").agg(F.date_add(F.max("obs_date"), 1).alias("date"))
+    assert rows_of_spark(out.where("storm IS NULL").select("station_id", "date")) == rows_of_spark(ahead)
+    per_station = series.groupBy("station_id").count().collect()
+    assert out.count() == sum(r["count"] - 30 - (r["count"] - 30) * 8 // 10 + 1 for r in per_station)
+    assert out.where("probability NOT BETWEEN 0 AND 1 OR warning NOT IN (0, 1)").count() == 0
+    before = weather.persistence_storm(series).withColumnRenamed("obs_date", "date").drop("storm")
+    theirs = stats.roc_auc(out.where("storm IS NOT NULL").join(before, ["station_id", "date"]), "storm", "prediction").first()["auc"]
+    ours = {r["metric"]: r["value"] for r in spark.read.parquet(f"{scratch_dir}/storm_warning_metrics").collect()}
+    assert ours["roc_auc"] >= theirs - 0.05
+    assert GBTClassificationModel.load(f"{scratch_dir}/storm_warning_model").getNumTrees == 20
+
+
+def test_storm_warning_sees_only_earlier_days(spark):
+    # A made-up station whose days count up: 40 days, so 10 judged ones and the day after.
+    series = spark.range(40).select(F.lit(1).alias("station_id"), F.expr("date_add(date'2020-01-01', int(id))").alias("obs_date"),
+                                    F.col("id").alias("position"), *[F.col("id").cast("double").alias(m) for m in weather.MEASURES],
+                                    (F.col("id") % 2).cast("int").alias("storm"))
+    samples = storm_warning.warning_samples(series).orderBy("date").collect()
+    assert len(samples) == 11 and sum(s["is_train"] for s in samples) == 8 and samples[-1]["storm"] is None
+    for day, sample in enumerate(samples, 30):
+        assert max(sample["features"]) == day - 1
