@@ -2,8 +2,8 @@
 
 A text is a weighted set of five-word shingles. Improved consistent weighted
 sampling (Ioffe 2010) draws samples that two texts share with a probability
-equal to their weighted Jaccard similarity. Three samples make a band; texts
-that agree in a band are compared in full, and groups are the connected
+equal to their weighted Jaccard similarity. Three samples make a band; all
+pairs of texts that agree in a band are compared in full, and groups are the connected
 components of the pairs whose similarity reaches the threshold.
 """
 
@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from chartwise.llm.staging import staged
 SHINGLE, BANDS, ROWS = 5, 10, 3
 RARE = 1e-2  # words in a smaller share of the texts all weigh the same
 SLICE = 8 << 20
+SMALL = 64  # buckets of up to so many texts are compared pair by pair
+PART = 1024  # texts in a part of a larger bucket
+CELLS = 4 << 20  # numbers held at once when parts are compared
 
 
 def document_frequencies(docs: DataFrame) -> tuple[int, DataFrame]:
@@ -160,23 +164,139 @@ def weighted_jaccard(a: Shingles, b: Shingles) -> np.ndarray:
     return np.divide(shared, total, out=np.zeros(pairs), where=total > 0)
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs of texts to compare, from rows ``id, band, key``.
+def shared_weights(a: Shingles, b: Shingles) -> np.ndarray:
+    """Sum of minima of each text of ``a`` (rows) with each text of ``b`` (columns).
 
-    Within a bucket every text meets two leaders: the bucket's own and that of
-    its part of about 64 texts. Leaders differ from band to band, so a text of
-    a large group meets up to 20 others, and pairs grow with the number of
-    texts, not with its square.
+    A shingle becomes one feature per different weight that it has, worth the
+    step up from the weight below. The smaller of two weights is then the worth
+    of the features that both texts hold. Features of many texts are summed as
+    a matrix product, the others pair by pair.
     """
-    bucket = ["band", "key"]
-    leader = F.min(F.struct(F.xxhash64("id", "band").alias("h"), "id"))["id"]
-    leaders = (bands.groupBy(*bucket).agg(leader.alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    members = (bands.join(leaders, bucket)
-               .withColumn("part", F.pmod(F.xxhash64("band", "id", F.lit("part")), F.ceil(F.col("n") / 64))))
-    own = members.where("n > 64").groupBy(*bucket, "part").agg(leader.alias("own"))
-    pairs = members.select("id", F.col("leader").alias("other")).unionByName(
-        members.where("n > 64").join(own, [*bucket, "part"]).select("id", F.col("own").alias("other")))
-    return pairs.where("id != other").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    rows, columns = len(a.first) - 1, len(b.first) - 1
+    shared = np.zeros((rows, columns))
+    if not len(a.hashes) or not len(b.hashes):
+        return shared
+    hashes, weights = np.concatenate([a.hashes, b.hashes]), np.concatenate([a.weights, b.weights])
+    owner = np.concatenate([np.repeat(np.arange(len(s.first) - 1), np.diff(s.first)) for s in (a, b)])
+    order = np.lexsort((weights, hashes))
+    hashes, weights = hashes[order], weights[order]
+    other = np.append(True, hashes[1:] != hashes[:-1])
+    step = other | np.append(True, weights[1:] != weights[:-1])
+    worth = weights[step] - np.where(other[step], 0, np.append(0, weights[step][:-1]))
+    top = np.cumsum(step) - 1
+    lowest = np.maximum.accumulate(np.where(other, top, 0))
+    feature, entry = P.ragged(lowest, top - lowest + 1), np.repeat(order, top - lowest + 1)
+    left = entry < len(a.hashes)
+    feature_a, text_a = feature[left], owner[entry[left]]
+    by_feature = np.argsort(feature[~left], kind="stable")
+    feature_b, text_b = feature[~left][by_feature], owner[entry[~left]][by_feature]
+    held_a, held_b = np.bincount(feature_a, minlength=len(worth)), np.bincount(feature_b, minlength=len(worth))
+
+    common = held_a * held_b * 64 >= rows * columns
+    place = np.cumsum(common) - 1
+    dense_a, dense_b = common[feature_a], common[feature_b]
+    at_a, worth_a, at_b = place[feature_a[dense_a]], worth[feature_a[dense_a]], place[feature_b[dense_b]]
+    width = max(CELLS // (rows + columns), 1)
+    for first in range(0, int(common.sum()), width):
+        one, two = (at_a >= first) & (at_a < first + width), (at_b >= first) & (at_b < first + width)
+        x, y = np.zeros((rows, width)), np.zeros((columns, width))
+        x[text_a[dense_a][one], at_a[one] - first] = worth_a[one]
+        y[text_b[dense_b][two], at_b[two] - first] = 1
+        shared += x @ y.T
+
+    few = ~dense_a & (held_b[feature_a] > 0)
+    feature_a, text_a = feature_a[few], text_a[few]
+    begin, times = np.searchsorted(feature_b, feature_a), held_b[feature_a]
+    upto = np.append(0, np.cumsum(times))
+    first = 0
+    while first < len(times):
+        last = max(int(np.searchsorted(upto, upto[first] + CELLS, "right")) - 1, first + 1)
+        n = times[first:last]
+        cell = np.repeat(text_a[first:last] * columns, n) + text_b[P.ragged(begin[first:last], n)]
+        shared += np.bincount(cell, np.repeat(worth[feature_a[first:last]], n), rows * columns).reshape(rows, columns)
+        first = last
+    return shared
+
+
+def similar_texts(a: Shingles, b: Shingles, threshold: float) -> np.ndarray:
+    """Which texts of ``a`` (rows) are similar to which of ``b`` (columns)."""
+    shared = shared_weights(a, b)
+    sums = [np.bincount(np.repeat(np.arange(len(s.first) - 1), np.diff(s.first)), s.weights, len(s.first) - 1) for s in (a, b)]
+    total = sums[0][:, None] + sums[1] - shared
+    return np.divide(shared, total, out=np.zeros_like(shared), where=total > 0) >= threshold
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """The first member of each row's component in a symmetric table of links."""
+    root = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start] if root[start] < 0 else [], np.int64)
+        while len(reached):
+            root[reached] = start
+            reached = np.flatnonzero(linked[reached].any(axis=0) & (root < 0))
+    return root
+
+
+def bucket_members(distinct: DataFrame) -> DataFrame:
+    """Texts that share a band key with another one: ``band, key, id, keys, parts``.
+
+    ``parts`` is 0 in small buckets; larger ones are compared in so many parts.
+    """
+    bands = distinct.select("id", "size", F.posexplode("keys").alias("band", "key")).where("key != 0")
+    parts = F.ceil(F.greatest(F.col("n") / PART, F.col("size") / (SLICE // 2))).cast("int")
+    buckets = (bands.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size")).where("n > 1")
+               .select("band", "key", F.when(F.col("n") > SMALL, parts).otherwise(0).alias("parts")))
+    return bands.drop("size").join(buckets, ["band", "key"]).join(distinct.select("id", "keys"), "id")
+
+
+def pairs_of_small_buckets(members: DataFrame) -> DataFrame:
+    """All pairs ``a < b`` whose first common band key has a small bucket."""
+    small = members.where("parts = 0")
+    a = small.select("band", "key", F.col("id").alias("a"), F.col("keys").alias("keys_a"))
+    b = small.select("band", "key", F.col("id").alias("b"), F.col("keys").alias("keys_b"))
+    first = F.array_position(F.zip_with("keys_a", "keys_b", lambda x, y: x == y), True) - 1
+    return a.join(b, ["band", "key"]).where(F.col("a") < F.col("b")).where(first == F.col("band")).select("a", "b")
+
+
+def links_of_large_buckets(members: DataFrame, texts: DataFrame, idf: Idf, threshold: float) -> DataFrame:
+    """Compare all pairs whose first common band key has a large bucket.
+
+    Each two parts of a bucket meet in a group of their own. A group returns one
+    row per text with similar ones: ``id``, the ``root`` of its component there
+    and ``n_links``, as the links themselves grow with the square of the bucket.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        part, ids = group.column("part").to_numpy(), group.column("id").to_numpy()
+        keys = group.column("keys").combine_chunks().flatten().to_numpy().reshape(len(ids), BANDS)
+        band = group.column("band")[0].as_py()
+        text = group.column("text").combine_chunks().cast(pa.string())
+        a = np.flatnonzero(part == part.min())
+        b = np.flatnonzero(part == part.max())
+        new = np.ones((len(a), len(b)), bool)
+        for earlier in range(band):
+            new &= keys[a, earlier][:, None] != keys[b, earlier]
+        if group.column("low")[0] == group.column("high")[0]:
+            new &= a[:, None] < b
+        elif part.min() == part.max():  # the other part is empty
+            new[:] = False
+        a, b, new = a[new.any(axis=1)], b[new.any(axis=0)], new[new.any(axis=1)][:, new.any(axis=0)]
+        linked = np.zeros((len(ids), len(ids)), bool)
+        if len(a):
+            one, two = (weighted_shingles(text.take(pa.array(x)), idf) for x in (a, b))
+            linked[np.ix_(a, b)] = similar_texts(one, two, threshold) & new
+        linked |= linked.T
+        links = linked.sum(axis=1)
+        some = links > 0
+        return pa.table({"id": ids[some], "root": ids[roots(linked)][some], "n_links": links[some]})
+
+    part = F.pmod(F.xxhash64("id", F.lit("part")), F.col("parts")).cast("int")
+    dealt = (members.where("parts > 0").withColumn("part", part).join(texts.withColumnRenamed("doc_id", "id"), "id")
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                     "part", "id", "keys", "text"))
+    return dealt.groupBy("band", "key", "low", "high").applyInArrow(compare, "id long, root long, n_links long")
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -199,14 +319,16 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id",
             digests = [xxhash.xxh3_128_digest(t.as_buffer() or b"") for t in part]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel()))],
-                ["doc_id", "digest", "keys"])
+                 pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * BANDS), pa.array(keys.ravel())),
+                 pc.binary_length(part).cast(pa.int64())],
+                ["doc_id", "digest", "keys", "size"])
 
-    signed = staged(texts.mapInArrow(sign, "doc_id long, digest binary, keys array<long>"), "signatures")
+    signed = staged(texts.mapInArrow(sign, "doc_id long, digest binary, keys array<long>, size long"), "signatures")
     # Equal texts stand together as one; "id" is the smallest of them.
-    distinct = staged(signed.groupBy("digest").agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")), "distinct-texts")
-    bands = distinct.select("id", F.posexplode("keys").alias("band", "key")).where("key != 0")
-    pairs = staged(candidate_pairs(bands), "candidate-pairs")
+    distinct = staged(signed.groupBy("digest").agg(
+        F.min("doc_id").alias("id"), F.first("keys").alias("keys"), F.first("size").alias("size")), "distinct-texts")
+    members = staged(bucket_members(distinct), "bucket-members")
+    pairs = staged(pairs_of_small_buckets(members), "candidate-pairs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, left in P.text_slices(batches, "text_a", max_bytes=SLICE // 2):
@@ -215,14 +337,18 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, doc_id: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(similar)],
                                              ["a", "b", "similarity"])
 
-    involved = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-texts")
+    involved = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+                      .unionByName(members.where("parts > 0").select(F.col("id").alias("doc_id"))).distinct(), "compared-texts")
     found = staged(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts-to-compare")
     links = staged(pairs.join(found.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                    .join(found.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                    .mapInArrow(compare, "a long, b long, similarity double")
                    .where(F.col("similarity") >= threshold), "near-links")
-    groups = connected_components(links.select("a", "b"))
-    degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
+    crowded = staged(links_of_large_buckets(members, found, idf, threshold), "links-of-large-buckets")
+    groups = connected_components(links.select("a", "b").unionByName(crowded.where("id != root").select(
+        F.least("id", "root").alias("a"), F.greatest("id", "root").alias("b"))))
+    degree = (links.select(F.explode(F.array("a", "b")).alias("id"), F.lit(1).cast("long").alias("n_links"))
+              .unionByName(crowded.select("id", "n_links")).groupBy("id").agg(F.sum("n_links").alias("n_links")))
     classes = (distinct.select("digest", "id").join(groups, "id", "left").join(degree, "id", "left")
                .select("digest", F.coalesce("component", "id").alias("group_id"),
                        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))

@@ -162,6 +162,40 @@ def test_near_copies_are_grouped(spark, docs, empty):
     assert len(by_id(near_dedup.near_copies(docs))) == len(ODD) and near_dedup.near_copies(empty).count() == 0
 
 
+def test_every_edited_copy_joins_its_original(spark):
+    random = np.random.default_rng(3)
+    original = [f"word{i}" for i in range(200)]  # made up for the test, as are its copies
+    texts = [" ".join(original)]
+    for copy in range(300):
+        words = list(original)
+        for at in random.choice(200, 3, replace=False):
+            words[at] = f"edit{copy}-{at}"
+        texts.append(" ".join(words))
+    idf = near_dedup.Idf(np.empty(0, np.uint64), np.empty(0), 1)
+    keys = near_dedup.band_keys(near_dedup.weighted_shingles(pa.array(texts), idf))
+    meet = np.flatnonzero((keys[0] == keys[1:]).any(axis=1)) + 1
+    rows = by_id(near_dedup.near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert len(meet) > 250 and all(rows[i]["group_id"] == 0 for i in [0, *meet.tolist()])
+
+
+def test_parts_of_a_bucket_compare_every_pair(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    texts = [" ".join(f"w{i}" if random.random() > 0.03 else f"x{copy}" for i in range(60)) + f" end{copy}" for copy in range(150)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_dedup.common_words(table)
+    shingles = near_dedup.weighted_shingles(pa.array(texts), idf)
+    keys = near_dedup.band_keys(shingles)
+    meet = (keys[:, None] == keys).any(axis=2) & ~np.eye(150, dtype=bool)
+    one, two = np.nonzero(meet)
+    pairs = near_dedup.weighted_jaccard(*(near_dedup.weighted_shingles(pa.array([texts[i] for i in x]), idf) for x in (one, two)))
+    links = np.bincount(one[pairs >= 0.6], minlength=150)
+    for small, part in ((1000, 1024), (2, 1024), (2, 20)):
+        monkeypatch.setattr(near_dedup, "SMALL", small)
+        monkeypatch.setattr(near_dedup, "PART", part)
+        rows = by_id(near_dedup.near_copies(table, threshold=0.6))
+        assert [rows[i]["n_links"] for i in range(150)] == links.tolist()
+
+
 def test_weighted_jaccard_equals_brute_force():
     idf = near_dedup.Idf(np.empty(0, np.uint64), np.empty(0), 1)
     a, b = "a b c d e f a b c d e", "a b c d e f g"
