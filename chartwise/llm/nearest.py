@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from chartwise.llm.staging import staged
 
+BLOCK = 16  # neighbouring leaves that are searched together
+GROUP = 2 << 20  # numbers in the vectors, and in the queries, that one task compares at a time
+CELLS = 4 << 20  # similarities held at once
+
 
 def matrix(column: pa.Array) -> np.ndarray:
     """A column of equally long lists as a double matrix."""
@@ -116,6 +120,31 @@ def cosine(a: str, b: str):
     return total(F.col(a), F.col(b)) / (F.sqrt(total(F.col(a), F.col(a))) * F.sqrt(total(F.col(b), F.col(b))))
 
 
+def best_of_block(own: pa.Table, asking: pa.Table, k: int) -> pa.Table:
+    """The best ``k + 1`` candidates, and equal ones, of each query in one block of leaves.
+
+    Queries take turns, so that no more than about ``CELLS`` similarities are held.
+    """
+    names = ["query", "key"]
+    if not len(own) or not len(asking):
+        return pa.table({n: pa.array([], pa.string()) for n in names})
+    looked = np.zeros((len(asking), BLOCK), bool)
+    lists = asking.column("leaves").combine_chunks()
+    looked[np.repeat(np.arange(len(asking)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy() % BLOCK] = True
+    leaf, candidates = own.column("leaf").to_numpy() % BLOCK, unit(matrix(own.column("vector").combine_chunks())).T
+    rows, best = unit(matrix(asking.column("vector").combine_chunks())), min(k + 1, len(own))
+    queries, keys, turn = [], [], max(CELLS // len(own), 1)
+    for first in range(0, len(rows), turn):
+        near = rows[first:first + turn] @ candidates
+        near[~looked[first:first + turn, leaf]] = -np.inf
+        last = np.partition(near, -best, axis=1)[:, -best]
+        query, found = np.nonzero((near >= last[:, None] - 1e-12) & (near > -np.inf))
+        queries.append(first + query)
+        keys.append(found)
+    return pa.table([asking.column("query").take(pa.array(np.concatenate(queries))),
+                     own.column("key").take(pa.array(np.concatenate(keys)))], names)
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12, leaf: int = 128,
             share: float = 0.06, sample: int = 20_000, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each query by cosine, as far as the forest finds them.
@@ -140,51 +169,50 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, trees: int = 12,
     chosen = distinct.orderBy(F.xxhash64("key"), "key").limit(sample).select("vector").toArrow()
     if not len(chosen):
         return kept.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    forest = grow(unit(matrix(chosen.column("vector").combine_chunks())), distinct.count(), trees, leaf)
+    sampled, total = unit(matrix(chosen.column("vector").combine_chunks())), distinct.count()
+    forest = grow(sampled, total, trees, leaf)
     leaves = forest.border.shape[1] + 1
     visits = int(np.ceil(share * trees * leaves)) + trees
-    block = 16  # neighbouring leaves that are searched together
+    # The vectors of a block and the queries are dealt over so many parts that none outgrows a task.
+    most = max(GROUP // sampled.shape[1], 1)
+    parts = -(-total * min(BLOCK, leaves) // (leaves * most))
+    turns = max(-(-asked.select("key").distinct().count() // most), 1)
     shared = vectors.sparkSession.sparkContext.broadcast(forest)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = shared.value.leaves(unit(matrix(batch.column("vector"))))
             for tree in range(trees):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(tree * leaves + at[:, tree] // block), pa.array(at[:, tree]), batch.column("key"),
-                     batch.column("vector")], ["block", "leaf", "key", "vector"])
+                for turn in range(turns):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(tree * leaves + at[:, tree] // BLOCK), batch.column("part"),
+                         pa.array(np.full(len(batch), turn)), pa.array(at[:, tree]), batch.column("key"),
+                         batch.column("vector")], ["block", "part", "turn", "leaf", "key", "vector"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, query in enumerate(unit(matrix(batch.column("vector")))):
                 blocks: dict[int, list[int]] = {}
                 for tree, found in shared.value.search(query, visits):
-                    blocks.setdefault(tree * leaves + found // block, []).append(found)
+                    blocks.setdefault(tree * leaves + found // BLOCK, []).append(found)
                 one = pa.array([row] * len(blocks))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(blocks)), pa.array(list(blocks.values()), pa.list_(pa.int64())),
-                     batch.column("key").take(one), batch.column("vector").take(one)],
-                    ["block", "leaves", "query", "vector"])
+                for part in range(parts):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(list(blocks)), pa.array(np.full(len(blocks), part)), batch.column("turn").take(one),
+                         pa.array(list(blocks.values()), pa.list_(pa.int64())), batch.column("key").take(one),
+                         batch.column("vector").take(one)], ["block", "part", "turn", "leaves", "query", "vector"])
 
     def rank(own: pa.Table, asking: pa.Table) -> pa.Table:
-        """The best candidates of each query in one block of leaves."""
-        names = ["query", "key"]
-        if not len(own) or not len(asking):
-            return pa.table({n: pa.array([], pa.string()) for n in names})
-        looked = np.zeros((len(asking), block), bool)
-        lists = asking.column("leaves").combine_chunks()
-        looked[np.repeat(np.arange(len(asking)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy() % block] = True
-        near = unit(matrix(asking.column("vector").combine_chunks())) @ unit(matrix(own.column("vector").combine_chunks())).T
-        near[~looked[:, own.column("leaf").to_numpy() % block]] = -np.inf
-        last = np.partition(near, -min(k + 1, len(own)), axis=1)[:, -min(k + 1, len(own))]
-        query, found = np.nonzero((near >= last[:, None] - 1e-12) & (near > -np.inf))
-        return pa.table([asking.column("query").take(pa.array(query)), own.column("key").take(pa.array(found))], names)
+        return best_of_block(own, asking, k)
 
-    indexed = distinct.mapInArrow(index, "block long, leaf long, key string, vector array<double>")
+    place = ["block", "part", "turn"]
+    indexed = distinct.withColumn("part", F.pmod(F.xxhash64("key", F.lit("part")), F.lit(parts))).mapInArrow(
+        index, "block long, part long, turn long, leaf long, key string, vector array<double>")
     asking = distinct.join(asked.select("key").distinct(), "key", "left_semi").repartition(
-        vectors.sparkSession.sparkContext.defaultParallelism).mapInArrow(
-        search, "block long, leaves array<long>, query string, vector array<double>")
-    pairs = (indexed.groupBy("block").cogroup(asking.groupBy("block"))
+        vectors.sparkSession.sparkContext.defaultParallelism).withColumn(
+        "turn", F.pmod(F.xxhash64("key", F.lit("turn")), F.lit(turns))).mapInArrow(
+        search, "block long, part long, turn long, leaves array<long>, query string, vector array<double>")
+    pairs = (indexed.groupBy(*place).cogroup(asking.groupBy(*place))
              .applyInArrow(rank, "query string, key string").distinct())
     scored = (pairs.join(distinct.select(F.col("key").alias("query"), F.col("vector").alias("a")), "query")
               .join(distinct.select("key", F.col("vector").alias("b")), "key")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -215,7 +216,21 @@ def test_components_of_a_chain(spark):
     assert {r.component for i, r in found.items() if i <= 12} == {0} and {r.component for i, r in found.items() if i > 12} == {13}
 
 
-def test_nearest_equals_brute_force(spark):
+def test_a_block_holds_few_similarities_at_once():
+    random = np.random.default_rng(6)
+    own, asking = random.normal(size=(2000, 8)), random.normal(size=(20_000, 8))
+    vectors = pa.table({"leaf": np.arange(2000) % 16, "key": [f"v{i}" for i in range(2000)], "vector": list(own)})
+    queries = pa.table({"leaves": [list(range(16))] * 20_000, "query": [f"q{i}" for i in range(20_000)], "vector": list(asking)})
+    tracemalloc.start()
+    found = nearest.best_of_block(vectors, queries, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 6 * 20_000 and peak < 20_000 * 2000 * 8 / 2
+
+
+@pytest.mark.parametrize("group", [nearest.GROUP, 40])
+def test_nearest_equals_brute_force(spark, monkeypatch, group):
+    monkeypatch.setattr(nearest, "GROUP", group)
     random = np.random.default_rng(1)
     rows = [(i, random.normal(size=8).tolist()) for i in range(300)]
     rows += [(300 + i, rows[0][1]) for i in range(20)]  # copies of one vector
