@@ -105,52 +105,48 @@ def with_group(rows: DataFrame) -> DataFrame:
     return rows.join(sizes, same).withColumn("group", group).drop("of_lang", "of_source", "count")
 
 
-def whitened(moments: DataFrame) -> DataFrame:
-    """Ellipsoids from means ``m<i>`` and covariances ``c<i><j>``, keyed by the other columns.
+def whitened(moments: DataFrame, *keys: str) -> DataFrame:
+    """Ellipsoids from means ``m<i>`` and covariances ``c<i><j>``: ``keys``, ``log_det`` and ``shape``.
 
-    Adds ``log_det`` and ``shape``: the means, then the rows of the inverted
-    Cholesky factor of the covariance, whose product with a centred vector has
-    the Mahalanobis distance as its length.
+    ``shape`` holds the means, then the rows of the inverted Cholesky factor of
+    the covariance, whose product with a centred vector has the Mahalanobis
+    distance as its length. Each column builds on those before it.
     """
-    d, rows = len(VECTOR), moments
-    keys = [c for c in moments.columns if c[1:] not in {f"{i}" for i in range(d)} | {f"{i}{j}" for i, j in PAIRS}]
-    for i, name in enumerate(VECTOR):
-        rows = rows.withColumn(f"c{i}{i}", F.greatest(f"c{i}{i}", F.lit(0.0)) + RESOLUTION[name] ** 2)
-    for j in range(d):
-        rows = rows.withColumn(f"l{j}{j}", F.sqrt(F.col(f"c{j}{j}") - sum((F.col(f"l{j}{k}") ** 2 for k in range(j)), F.lit(0.0))))
-        rows = rows.withColumns({f"l{i}{j}": (F.col(f"c{j}{i}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0)))
-                                 / F.col(f"l{j}{j}") for i in range(j + 1, d)})
-    for i in range(d):
-        rows = rows.withColumns({f"w{i}{j}": (F.lit(1.0) if i == j else -sum((F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)), F.lit(0.0)))
-                                 / F.col(f"l{i}{i}") for j in range(i + 1)})
-    log_det = 2 * sum((F.log(f"l{i}{i}") for i in range(d)), F.lit(0.0))
-    shape = F.array(*[F.col(f"m{i}") for i in range(d)], *[F.col(f"w{i}{j}") for i in range(d) for j in range(i + 1)])
-    return rows.select(*keys, log_det.alias("log_det"), shape.alias("shape"))
-
-
-def squared_distance(shape: Column) -> Column:
-    """Squared Mahalanobis distance of a row's ``VECTOR`` from an ellipsoid."""
-    d = len(VECTOR)
-    centred = [F.col(name) - F.get(shape, F.lit(i)) for i, name in enumerate(VECTOR)]
-    parts, at = [], d
-    for i in range(d):
-        parts.append(sum((F.get(shape, F.lit(at + j)) * centred[j] for j in range(i + 1)), F.lit(0.0)))
+    steps, d = [], range(len(VECTOR))
+    for j in d:
+        known = "".join(f" - l{j}{k} * l{j}{k}" for k in range(j))
+        steps.append(f"sqrt(greatest(c{j}{j}, 0D) + {RESOLUTION[VECTOR[j]] ** 2}D{known}) AS l{j}{j}")
+        for i in d[j + 1:]:
+            known = "".join(f" - l{i}{k} * l{j}{k}" for k in range(j))
+            steps.append(f"(c{j}{i}{known}) / l{j}{j} AS l{i}{j}")
+    for i in d:
+        steps += [f"-({' + '.join(f'l{i}{k} * w{k}{j}' for k in range(j, i))}) / l{i}{i} AS w{i}{j}" for j in range(i)]
+        steps.append(f"1 / l{i}{i} AS w{i}{i}")
+    steps.append(f"2 * ({' + '.join(f'ln(l{i}{i})' for i in d)}) AS log_det")
+    steps.append(f"array({', '.join([f'm{i}' for i in d] + [f'w{i}{j}' for i in d for j in range(i + 1)])}) AS shape")
+    return moments.selectExpr(*keys, *steps).select(*keys, "log_det", "shape")
+
+
+def squared_distance() -> Column:
+    """Squared Mahalanobis distance of a row's ``VECTOR`` from the ellipsoid in its ``shape``."""
+    parts, at = [], len(VECTOR)
+    for i in range(len(VECTOR)):
+        parts.append(" + ".join(f"shape[{at + j}] * ({VECTOR[j]} - shape[{j}])" for j in range(i + 1)))
         at += i + 1
-    return sum((part * part for part in parts), F.lit(0.0))
+    return F.expr(" + ".join(f"power({part}, 2)" for part in parts))
 
 
 def first_ellipsoids(rows: DataFrame) -> DataFrame:
     """``STARTS`` ellipsoids per group: around its medians, and around documents picked by hash."""
-    spread = {i: F.percentile_approx(name, [0.25, 0.5, 0.75], 1000) for i, name in enumerate(VECTOR)}
-    picks = [F.min(F.struct(F.xxhash64(F.lit(s), "doc_id", *VECTOR), *VECTOR)).alias(f"pick{s}") for s in range(1, STARTS)]
-    found = rows.groupBy("group").agg(*[q.alias(f"q{i}") for i, q in spread.items()], *picks)
-    centres = [F.struct(F.lit(0).alias("start"), *[F.get(f"q{i}", F.lit(1)).alias(f"m{i}") for i in spread])]
-    centres += [F.struct(F.lit(s).alias("start"), *[F.col(f"pick{s}")[name].alias(f"m{i}") for i, name in enumerate(VECTOR)])
-                for s in range(1, STARTS)]
-    deviation = {i: (F.get(f"q{i}", F.lit(2)) - F.get(f"q{i}", F.lit(0))) / 1.349 for i in spread}
-    return whitened(found.select("group", F.inline(F.array(*centres)), *[F.col(f"q{i}") for i in spread]).select(
-        "group", "start", *[F.col(f"m{i}") for i in spread],
-        *[(deviation[i] ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in PAIRS]))
+    d = range(len(VECTOR))
+    quartiles = [f"percentile_approx({name}, array(0.25, 0.5, 0.75), 1000) AS q{i}" for i, name in enumerate(VECTOR)]
+    vector = ", ".join(f"{name} AS m{i}" for i, name in enumerate(VECTOR))
+    picks = [f"min(struct(xxhash64({s}, doc_id, {', '.join(VECTOR)}) AS drawn, {vector})) AS p{s}" for s in range(1, STARTS)]
+    centres = [f"struct(0 AS start, {', '.join(f'q{i}[1] AS m{i}' for i in d)})"]
+    centres += [f"struct({s} AS start, {', '.join(f'p{s}.m{i} AS m{i}' for i in d)})" for s in range(1, STARTS)]
+    spread = [f"power((q{i}[2] - q{i}[0]) / 1.349, 2) AS c{i}{i}" if i == j else f"0D AS c{i}{j}" for i, j in PAIRS]
+    found = rows.groupBy("group").agg(*map(F.expr, quartiles + picks))
+    return whitened(found.selectExpr("group", *spread, f"inline(array({', '.join(centres)}))"), "group", "start")
 
 
 def concentrated(rows: DataFrame, ellipsoids: DataFrame) -> DataFrame:
@@ -159,19 +155,16 @@ def concentrated(rows: DataFrame, ellipsoids: DataFrame) -> DataFrame:
     Moments are summed per distance bin, an eighth of a doubling wide. The bin
     in which the core ends counts in part.
     """
-    d = len(VECTOR)
-    near = rows.join(ellipsoids, "group").withColumn("bin", F.floor(8 * F.log2(squared_distance(F.col("shape")) + 1e-6)))
-    sums = near.groupBy("group", "start", "bin").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(name).alias(f"m{i}") for i, name in enumerate(VECTOR)],
-        *[F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])).alias(f"c{i}{j}") for i, j in PAIRS])
+    moments = {f"m{i}": name for i, name in enumerate(VECTOR)} | {f"c{i}{j}": f"{VECTOR[i]} * {VECTOR[j]}" for i, j in PAIRS}
+    near = rows.join(ellipsoids, "group").withColumn("bin", F.floor(8 * F.log2(squared_distance() + 1e-6)))
+    sums = near.groupBy("group", "start", "bin").agg(F.expr("count(1) AS n"), *[F.expr(f"sum({v}) AS {c}") for c, v in moments.items()])
     group = Window.partitionBy("group", "start")
     before = F.sum("n").over(group.orderBy("bin")) - F.col("n")
     share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (CORE * F.sum("n").over(group) - before) / F.col("n")))
-    names = ["n", *[f"m{i}" for i in range(d)], *[f"c{i}{j}" for i, j in PAIRS]]
-    total = sums.withColumn("share", share).groupBy("group", "start").agg(*[F.sum(F.col("share") * F.col(c)).alias(c) for c in names])
-    return whitened(total.select(
-        "group", "start", *[(F.col(f"m{i}") / F.col("n")).alias(f"m{i}") for i in range(d)],
-        *[(F.col(f"c{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}") / F.col("n") ** 2).alias(f"c{i}{j}") for i, j in PAIRS]))
+    core = sums.withColumn("share", share).groupBy("group", "start").agg(
+        *[F.expr(f"sum(share * {c}) / sum(share * n) AS {c}") for c in moments])
+    return whitened(core.selectExpr("group", "start", *[c for c in moments if c[0] == "m"],
+                                    *[f"c{i}{j} - m{i} * m{j} AS c{i}{j}" for i, j in PAIRS]), "group", "start")
 
 
 def normal_texts(rows: DataFrame, steps: int = 3) -> DataFrame:
@@ -189,7 +182,7 @@ def normal_texts(rows: DataFrame, steps: int = 3) -> DataFrame:
     for _ in range(steps):
         best = staged(concentrated(rows, best), "rule-steps")
     middle = rows.join(best, "group").groupBy("group").agg(
-        F.percentile_approx(squared_distance(F.col("shape")), 0.5, 1000).alias("middle"))
+        F.percentile_approx(squared_distance(), 0.5, 1000).alias("middle"))
     return staged(best.join(middle, "group").select(
         "group", "shape", F.greatest(F.lit(1.0), F.col("middle") / CHI2_MEDIAN).alias("scale")), "rule-ellipsoids")
 
@@ -207,7 +200,7 @@ def judge_texts(docs: DataFrame, limit: float = CHI2_LIMIT, **columns: str) -> D
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = staged(text_statistics(docs, **columns).withColumn("base_failed", base_failed), "text-statistics")
     judged = staged(with_group(rows.where("NOT base_failed")), "rule-vectors")
-    distance = (squared_distance(F.col("shape")) / F.col("scale")).alias("distance")
+    distance = (squared_distance() / F.col("scale")).alias("distance")
     names = ["doc_id", *STATISTICS, "base_failed"]
     far = judged.join(normal_texts(judged), "group").select(*names, distance)
     return far.unionByName(rows.where("base_failed").select(*names, F.lit(None).cast("double").alias("distance"))).select(

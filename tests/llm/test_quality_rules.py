@@ -68,7 +68,7 @@ def test_concentration_approaches_the_core(spark):
                                  ["doc_id", "group", *rules.VECTOR])
     fitted = rules.normal_texts(rows)
     assert np.allclose(fitted.first()["shape"][:5], good.mean(axis=0), atol=0.3)
-    distance = [r[0] for r in rows.join(fitted, "group").orderBy("doc_id").select(rules.squared_distance(F.col("shape")) / F.col("scale")).collect()]
+    distance = [r[0] for r in rows.join(fitted, "group").orderBy("doc_id").select(rules.squared_distance() / F.col("scale")).collect()]
     plain = np.einsum("ij,jk,ik->i", good - good.mean(axis=0), np.linalg.inv(np.cov(good.T)), good - good.mean(axis=0))
     assert np.corrcoef(distance[:4000], plain)[0, 1] > 0.98
     assert 0.7 < np.median(distance[:4000]) / np.median(plain) < 1.2 and min(distance[4000:]) > rules.CHI2_LIMIT
