@@ -1,14 +1,16 @@
 """Find exact copies with a stateful stream that remembers every text's digest.
 
 The keyed state lives on the executors' disks (RocksDB) and never expires. It
-holds, per digest, the row to keep and where that row's content lies. When a
-digest is seen again, the texts behind it are read and compared in full.
+holds, per digest, the row to keep and where that row's content lies: its file
+and its position there. When a digest is seen again, the texts behind it are
+read from these places and compared in full. No other text is shuffled.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Rows are marked in bitmaps, one for every 32,768 rows of a file. This many
+# (8 MB) are sent to all executors at once.
+BITMAPS_AT_ONCE = 2000
+
 
 def content(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -31,7 +37,7 @@ def content(text: str) -> Column:
 def seen_digests(keys: DataFrame, batches: int = 2) -> DataFrame:
     """Stream ``keys`` (a table of files) into keyed state: one row per digest.
 
-    Returns ``digest, keep`` (largest doc_id, its row locator) and
+    Returns ``digest, keep`` (largest doc_id, its place) and
     ``group_size``. Every micro-batch writes the digests it changed to its own
     folder, so a batch that is repeated after a failure replaces its output.
     """
@@ -40,7 +46,7 @@ def seen_digests(keys: DataFrame, batches: int = 2) -> DataFrame:
     files = keys.inputFiles()
     stream = (spark.readStream.schema(keys.schema).option("maxFilesPerTrigger", max(1, -(-len(files) // batches)))
               .parquet(files[0].rpartition("/")[0] if files else root))
-    state = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")).alias("keep"),
+    state = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keep"),
                                          F.count(F.lit(1)).alias("group_size"))
 
     def write(changed: DataFrame, batch: int) -> None:
@@ -61,61 +67,101 @@ def seen_digests(keys: DataFrame, batches: int = 2) -> DataFrame:
     return changes.groupBy("digest").agg(last.alias("last")).select("digest", "last.*")
 
 
-def find_copies(docs: DataFrame, digest: Column | None = None, doc_id: str = "doc_id",
-                text: str = "text") -> DataFrame:
-    """For each document, which of its equal texts stays: the one with the largest id.
+def in_files(docs: DataFrame) -> DataFrame:
+    """``docs`` as rows of files: itself if it only reads files, else a written copy."""
+    try:
+        docs.select(docs.metadataColumn("_metadata")["row_index"])
+        return docs
+    except AnalysisException:
+        return staged(docs, "texts")
 
-    Texts are equal when all their bytes are; NULL counts as empty. ``digest``
-    replaces SHA-256 as the state's key.
 
-    Returns one row per input row: ``doc_id, keep_id, group_size, kept,
-    text_sha256``. Exactly one row of a group is kept, also when rows repeat
-    an id. A NULL id is smaller than any other. An empty table gives an empty
-    result; other columns are ignored.
+def place(docs: DataFrame) -> Column:
+    """Where a row of ``in_files`` lies: the hash of its file's path, and its position in the file."""
+    source = docs.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(source["file_path"]).alias("file"), source["row_index"].alias("row"))
+
+
+def select_places(docs: DataFrame, places: DataFrame, listed: bool) -> DataFrame:
+    """The rows of ``docs`` (files) whose ``place`` is listed in ``places``, or those that aren't.
+
+    The rows themselves aren't shuffled: every task looks its rows up in a
+    bitmap. Tables with many files or rows are read in several parts, whose
+    bitmaps are sent one part at a time.
     """
-    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), content(text).alias("text"))
+    number, position = F.bitmap_bucket_number, F.bitmap_bit_position
+    marks = staged(places.groupBy(F.col("place.file").alias("marked_file"), number("place.row").alias("marked_rows"))
+                   .agg(F.bitmap_construct_agg(position("place.row")).alias("marks")), "marked-rows")
+    parts = max(1, -(-marks.count() // BITMAPS_AT_ONCE))
+    at = place(docs)
+    bit = position(at["row"])
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+
+    def part(i: int) -> DataFrame:
+        here = F.broadcast(marks.where(F.pmod("marked_file", F.lit(parts)) == i))
+        rows = docs.where(F.pmod(at["file"], F.lit(parts)) == i) if parts > 1 else docs
+        return (rows.join(here, (at["file"] == F.col("marked_file")) & (number(at["row"]) == F.col("marked_rows")), "left")
+                .where(marked == listed).select(*[docs[f"`{name}`"] for name in docs.columns]))
+
+    if parts == 1:
+        return part(0)
+    root = f"{checkpoint_root(docs.sparkSession)}/selected-rows-{uuid.uuid4().hex}"
+    for i in range(parts):
+        part(i).write.parquet(f"{root}/part={i}")
+    return docs.sparkSession.read.parquet(*[f"{root}/part={i}" for i in range(parts)])
+
+
+def decided(docs: DataFrame, digest: Column | None, doc_id: str, text: str) -> DataFrame:
+    """``find_copies`` for rows of files, with the ``place`` of each."""
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), place(docs).alias("place"), content(text).alias("text"))
     sha = F.sha2("text", 256)
-    keys = staged(texts.select("doc_id", F.monotonically_increasing_id().alias("locator"), sha.alias("text_sha256"),
-                               (sha if digest is None else digest).alias("digest")), "text-digests")
+    key = sha if digest is None else digest
+    keys = staged(texts.select("doc_id", "place", sha.alias("text_sha256"), key.alias("digest")), "text-digests")
     if keys.isEmpty():
-        return keys.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
+        return keys.select("doc_id", "place", F.col("doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
                            F.lit(True).alias("kept"), "text_sha256")
     groups = staged(seen_digests(keys), "text-groups")
 
+    def texts_behind(digests: DataFrame) -> DataFrame:
+        found = select_places(docs, keys.join(digests, "digest", "left_semi").select("place"), listed=True)
+        return found.select(content(text).alias("text")).withColumn("digest", key)
+
     # Full comparison of all texts whose digest was seen more than once.
-    hits = staged(keys.join(groups.where("group_size > 1"), "digest", "left_semi").select("doc_id").distinct(), "hits")
-    found = texts.join(hits, "doc_id", "left_semi").groupBy("text").agg(F.count(F.lit(1)).alias("rows"))
-    key = sha if digest is None else digest
-    clashes = staged(found.select(key.alias("digest")).groupBy("digest").count().where("count > 1").select("digest"),
-                     "digest-clashes")
+    seen_again = texts_behind(groups.where("group_size > 1")).groupBy("digest", "text").count()
+    clashes = staged(seen_again.groupBy("digest").count().where("count > 1").select("digest"), "digest-clashes")
 
-    def decided(rows: DataFrame) -> DataFrame:
-        return rows.select("doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
-                           (F.col("keep.locator") == F.col("locator")).alias("kept"), "text_sha256")
+    def choose(rows: DataFrame) -> DataFrame:
+        return rows.select("doc_id", "place", F.col("keep.doc_id").alias("keep_id"), "group_size",
+                           (F.col("keep.place") == F.col("place")).alias("kept"), "text_sha256")
 
-    out = decided(keys.join(groups, "digest"))
     if clashes.isEmpty():
-        return out
+        return choose(keys.join(groups, "digest"))
     # Different texts share a digest: tell these apart by the texts themselves.
-    apart = (keys.join(clashes, "digest", "left_semi").groupBy("text_sha256")
-             .agg(F.max(F.struct("doc_id", "locator")).alias("keep"), F.count(F.lit(1)).alias("group_size")))
-    return decided(keys.join(clashes, "digest", "left_anti").join(groups, "digest")).unionByName(
-        decided(keys.join(clashes, "digest", "left_semi").join(apart, "text_sha256")))
+    apart = texts.withColumn("digest", key).join(clashes, "digest", "left_semi").withColumn("text_sha256", sha)
+    by_text = apart.groupBy("text").agg(F.max(F.struct("doc_id", "place")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    return choose(keys.join(clashes, "digest", "left_anti").join(groups, "digest")).unionByName(choose(apart.join(by_text, "text")))
+
+
+def find_copies(docs: DataFrame, digest: Column | None = None, doc_id: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """For each document, which of its equal texts stays: the one with the largest id.
+
+    Texts are equal when all their bytes are; NULL counts as empty. ``digest``
+    replaces SHA-256 as the state's key.
+
+    Returns one row per input row: ``doc_id, keep_id, group_size, kept,
+    text_sha256``. Exactly one row of a group is kept, also when rows repeat
+    an id. A NULL id is smaller than any other. An empty table gives an empty
+    result; other columns are ignored.
+    """
+    return decided(in_files(docs), digest, doc_id, text).drop("place")
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs``, with all its columns, without the rows that ``find_copies`` doesn't keep."""
-    no_id = F.lit(-2**63)
-    found = staged(find_copies(docs, doc_id=doc_id, text=text).select(
-        F.coalesce("doc_id", no_id).alias("copy_id"), F.col("text_sha256").alias("copy_sha"), "kept"), "copies")
-    dropped = staged(found.where("NOT kept").select("copy_id", "copy_sha").distinct(), "dropped-copies")
-    this = (F.coalesce(docs[doc_id].cast("long"), no_id) == F.col("copy_id")) & (
-        F.sha2(F.coalesce(docs[text].cast("string"), F.lit("")), 256) == F.col("copy_sha"))
-    left = docs.join(dropped, this, "left_anti")
-    # Rows that repeat both id and text were dropped with their copies: one of them stays.
-    again = staged(found.where("kept").join(dropped, ["copy_id", "copy_sha"], "left_semi"), "repeated-rows")
-    return left if again.isEmpty() else left.unionByName(
-        docs.join(again, this, "left_semi").dropDuplicates([doc_id, text]))
+    docs = in_files(docs)
+    return select_places(docs, decided(docs, None, doc_id, text).where("NOT kept").select("place"), listed=False)
 
 
 def run_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def build_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     words, times = words[order], times[order]
     own = times >= max(OWN_TOKEN * total, 2)
     tokens = np.where(own, END + np.cumsum(own), RARE)
-    return Vocabulary(words, times, tokens, 2 + int(own.sum()), total, types + 1, texts, once)
+    return Vocabulary(words, times, tokens, 2 + int(own.sum()), total, types + min(texts, 1), texts, once)
 
 
 def tokens_of(words: P.Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:

@@ -61,8 +61,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
             .withColumn("total", share * F.sum("source_size").over(everything))
             .withColumn("level", (F.col("total") - most * F.coalesce(F.sum("source_size").over(before), F.lit(0)))
                         / F.sum("weight").over(after))
+            .withColumn("rank", F.row_number().over(order))
             # The level at the first source that doesn't stop holds for all after it.
-            .withColumn("level", F.min(F.when(F.col("level") < F.col("room_per_weight"), F.struct("room_per_weight", "source", "level")))
+            .withColumn("level", F.min(F.when(F.col("level") < F.col("room_per_weight"), F.struct("rank", "level")))
                         .over(everything)["level"])
             .select("source", "source_size",
                     F.least(most * F.col("source_size"), F.coalesce(F.col("level") * F.col("weight"), most * F.col("source_size")))

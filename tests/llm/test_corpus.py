@@ -7,6 +7,7 @@ import math
 import os
 import re
 import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -135,6 +136,13 @@ def test_language_model_counts_and_sums_to_one(docs):
     assert model.score(token, np.array([0, 1000]))[0] == pytest.approx(one)
 
 
+def test_language_scores_without_training_texts(spark):
+    held = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 7 == 2)
+    row = language_model.language_scores(spark.createDataFrame([(held, "two words")], "doc_id long, text string")).first()
+    assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 3, 0, 0)
+    assert row.base_score == 0 and math.isfinite(row.score)
+
+
 @pytest.mark.parametrize("clash", [False, True])
 def test_exact_copies(docs, empty, clash):
     digest = F.lit("all texts share it") if clash else None
@@ -150,6 +158,36 @@ def test_repeated_rows_leave_one(docs):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11]
 
 
+@pytest.mark.parametrize("sizes", [
+    {"a": 500, None: 200}, {None: 100, "a": 500}, {"a": 1, "b": 900, "c": 50, None: 300}, {"a": 0, "b": 10}, {"a": 7}])
+def test_targets_equal_sharing_in_turns(spark, sizes):
+    """Share by weight; whoever has more than twice its size stops there; repeat with the rest."""
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [5, 2, 1, 5]))
+    left, rest, want = dict(weights), 1.5 * sum(sizes.values()), {}
+    while left:
+        level = rest / sum(left.values())
+        over = [s for s in left if level * left[s] > 2 * sizes[s]]
+        for s in over or list(left):
+            want[s] = 2 * sizes[s] if over else level * left[s]
+            rest -= want[s]
+            del left[s]
+    table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+    found = {r.source: r.target for r in mixing.source_targets(table, (5, 2, 1), 1.5, 2.0).collect()}
+    assert found == pytest.approx(want)
+
+
+@pytest.mark.parametrize("at_once", [1, 2000])
+def test_rows_are_selected_by_their_place(spark, scratch_dir, monkeypatch, at_once):
+    monkeypatch.setattr(exact_dedup, "BITMAPS_AT_ONCE", at_once)
+    spark.range(70000).selectExpr("id AS doc_id", "string(id % 40000) AS text", "1 AS _metadata").repartition(2).write.parquet(f"{scratch_dir}/x")
+    docs = spark.read.parquet(f"{scratch_dir}/x")
+    places = docs.where("doc_id % 3 = 0").select(exact_dedup.place(docs).alias("place"))
+    assert exact_dedup.select_places(docs, places, listed=True).where("doc_id % 3 = 0").count() == 23334
+    left = exact_dedup.select_places(docs, places, listed=False)
+    assert left.count() == 46666 and left.where("doc_id % 3 = 0").count() == 0 and left.columns == docs.columns
+    assert exact_dedup.drop_copies(docs).agg(F.count("*"), F.min("doc_id")).first() == (40000, 30000)
+
+
 def test_near_copies_are_grouped(spark, docs, empty):
     random = np.random.default_rng(3)
     texts = [" ".join(random.choice(WORDS, 200)) for _ in range(20)]
