@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 
 import pytest
@@ -16,12 +17,14 @@ CONSTANT = [0.1, 50.3]
     (panel.run_cohort_vitals, "patients", "subject_id"),
     (weather.run_chronological_split, "station_weather", "obs_date")])
 def test_changed_input_changes_the_answer(spark, data_dir, scratch_dir, run, table, key):
-    folder = shutil.copytree(f"{data_dir}/sf0.01", f"{scratch_dir}/tables")
+    folder = f"{scratch_dir}/tables"
+    os.mkdir(folder)
+    for name in os.listdir(f"{data_dir}/sf0.01"):
+        shutil.copyfile(f"{data_dir}/sf0.01/{name}", f"{folder}/{name}")
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     before = run(spark, folder).count()
     rows = spark.read.parquet(f"{data_dir}/sf0.01/{table}.parquet")
     rows.where(F.crc32(F.col(key).cast("string")) % 2 == 0).write.parquet(f"{scratch_dir}/half")
-    shutil.copytree(f"{scratch_dir}/half", f"{folder}/{table}-new.parquet")
     spark.read.parquet(f"{scratch_dir}/half").toPandas().to_parquet(f"{folder}/{table}.parquet", coerce_timestamps="us")
     spark.catalog.refreshByPath(folder)
     assert run(spark, folder).count() < before
