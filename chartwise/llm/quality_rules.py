@@ -178,7 +178,8 @@ def normal_texts(rows: DataFrame, steps: int = 3) -> DataFrame:
     ellipsoids = staged(first_ellipsoids(rows), "rule-starts")
     for _ in range(steps):
         ellipsoids = staged(concentrated(rows, ellipsoids), "rule-steps")
-    best = ellipsoids.groupBy("group").agg(F.min(F.struct("log_det", "start", "shape")).alias("best")).select("group", "best.*")
+    best = staged(ellipsoids.groupBy("group").agg(F.min(F.struct("log_det", "start", "shape")).alias("best"))
+                  .select("group", "best.*"), "rule-steps")
     for _ in range(steps):
         best = staged(concentrated(rows, best), "rule-steps")
     middle = rows.join(best, "group").groupBy("group").agg(
