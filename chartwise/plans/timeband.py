@@ -16,7 +16,7 @@
 Band conditions are equi-joins on (key, time bin) plus the exact range (see
 :func:`chartwise.operators.joins.band_join`). Evidence is restricted to
 eligible stays before any band join. :func:`temporal_shock_stays` answers
-"does the stay qualify" with semi-joins and never builds the combinations.
+"does the stay qualify" in one sweep and never builds the combinations.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from chartwise import config as cfg
 from chartwise.functions.time import shift_hours
-from chartwise.operators.joins import band_join
-from chartwise.operators.relational import first_per_key, flag_exists
+from chartwise.operators.joins import band_join, centres_near_all
+from chartwise.operators.relational import compact, first_per_key, flag_exists
 from chartwise.plans._io import tables
 
 STAY_COLS = ["subject_id", "hadm_id", "stay_id", "intime", "outtime", "los", "gender",
@@ -154,18 +154,11 @@ def temporal_shock(excluded: DataFrame, shock_ev: DataFrame, band_hours: float =
 def temporal_shock_stays(excluded: DataFrame, shock_ev: DataFrame,
                          band_hours: float = 24.0) -> DataFrame:
     """Distinct (subject, stay) pairs meeting :func:`temporal_shock`'s test,
-    found with two band semi-joins instead of the combinations."""
-    stays = excluded.select("stay_id").distinct()
-    ev = shock_ev.join(stays, "stay_id", "left_semi")
-    hypo = _kind(ev, "hypotension", "hypotension_time")
-    with_vaso = band_join(hypo, _kind(ev, "vasopressor", "vasopressor_starttime"), ["stay_id"],
-                          "hypotension_time", "vasopressor_starttime", band_hours, band_hours,
-                          how="left_semi")
-    with_both = band_join(with_vaso, _kind(ev, "lactate", "high_lactate_time"), ["stay_id"],
-                          "hypotension_time", "high_lactate_time", band_hours, band_hours,
-                          how="left_semi")
+    found in one sweep over each stay's events instead of the combinations."""
+    ev = shock_ev.join(excluded.select("stay_id").distinct(), "stay_id", "left_semi")
+    shocked = centres_near_all(ev, ["stay_id"], "event_time", "kind", "hypotension", ["vasopressor", "lactate"], band_hours)
     return (excluded.select("subject_id", "stay_id").distinct()
-            .join(with_both.select("stay_id").distinct(), "stay_id", "left_semi")
+            .join(shocked.select("stay_id").distinct(), "stay_id", "left_semi")
             .select("subject_id", "stay_id"))
 
 
@@ -220,12 +213,12 @@ def run_shock_evidence(spark: SparkSession, root: str) -> DataFrame:
 
 def run_temporal_shock(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return temporal_shock(_excluded(t), shock_evidence(t.inputevents, t.chartevents))
+    return temporal_shock(compact(_excluded(t)), shock_evidence(t.inputevents, t.chartevents))
 
 
 def run_temporal_shock_stays(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
-    return temporal_shock_stays(_excluded(t), shock_evidence(t.inputevents, t.chartevents))
+    return temporal_shock_stays(compact(_excluded(t)), shock_evidence(t.inputevents, t.chartevents))
 
 
 def run_eligible_sepsis(spark: SparkSession, root: str) -> DataFrame:

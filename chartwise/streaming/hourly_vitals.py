@@ -4,10 +4,9 @@ Readings arrive in storage order, so a reading may land days after its
 chart hour; none is dropped for lateness. Instead of holding every
 (stay, hour) group in the stream's state store, each micro-batch is reduced
 to mergeable partial aggregates (count, sum, minimum, maximum per vital) and
-written to a folder of its own, ``batch=<id>``. Nothing written by an earlier
-batch is ever changed: a batch that is repeated after a failure replaces only
-its own folder, so no reading is lost or counted twice. Partials of the same
-hour are merged, and averages computed, when the table is read.
+merged into a table keyed by stay and hour. The table remembers the last batch
+it took, so a batch that is repeated after a failure is neither lost nor
+counted twice.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartwise import config as cfg
 from chartwise.functions.time import hour_bucket
+from chartwise.sources.keyed_table import KeyedTable
 from chartwise.sources.tables import SCHEMAS
 
 VITALS = ["hr", "rr", "spo2", "map"]
@@ -63,9 +63,9 @@ def finalize(partials: DataFrame) -> DataFrame:
     return partials.select(*cols)
 
 
-def write_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one micro-batch's partial aggregates, replacing an earlier try of the same batch."""
-    hourly_partials(batch).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+def vitals_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    return KeyedTable(spark, table_path, ["stay_id", "hour_bucket"],
+                      int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path: str,
@@ -79,8 +79,9 @@ def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path:
     """
     stream = (spark.readStream.schema(SCHEMAS["chartevents"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    table = vitals_table(spark, table_path)
     writer = (stream.writeStream.foreachBatch(
-        lambda df, batch_id: write_batch(df, batch_id, table_path))
+        lambda df, batch_id: table.merge(hourly_partials(df), merge_partials, checkpoint_dir, batch_id))
         .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -88,8 +89,8 @@ def start_hourly_vitals_stream(spark: SparkSession, source_dir: str, table_path:
 
 
 def read_hourly_vitals(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current hourly statistics over all batches written so far."""
-    return finalize(merge_partials(spark.read.parquet(table_path)))
+    """The current hourly statistics over all batches merged so far."""
+    return finalize(vitals_table(spark, table_path).read())
 
 
 def run_hourly_vitals_stream(spark: SparkSession, source_dir: str, out_dir: str,

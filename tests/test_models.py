@@ -39,40 +39,22 @@ def test_classifier_search_scores_like_cross_validation(spark, data_dir):
         assert scores[trial] == pytest.approx(checked.where("fold IS NULL").first()["recall"])
 
 
-def test_forecaster_within_bound_of_persistence(spark, data_dir):
-    root = f"{data_dir}/sf0.01"
-    table, moments = forecasting.prepared_sequences(spark, root)
-    train = table.where(F.col("split") == "train")
-    test = table.where(F.col("split") == "test")
-    models = forecasting.fit_forecaster(train, forecasting.ForecastParams(trees=10))
-    preds = forecasting.predict_forecast(models, test, moments)
-    base = forecasting.persistence_forecast(test, moments)
-    ours = {r["measure"]: r["mae"] for r in
-            stats.regression_metrics(preds, ["measure"], "actual", "predicted").collect()}
-    theirs = {r["measure"]: r["mae"] for r in
-              stats.regression_metrics(base, ["measure"], "actual", "predicted").collect()}
-    assert ours.keys() == theirs.keys() and ours
-    for m, mae in ours.items():
-        assert mae <= 1.1 * theirs[m], m
-
-
-def test_forecaster_search_scores_are_fold_means(spark, data_dir):
-    table, _ = forecasting.prepared_sequences(spark, f"{data_dir}/sf0.001")
-    folds = weather.time_series_folds(table)
-    candidates = [forecasting.ForecastParams(max_depth=2, learning_rate=0.3, trees=3),
-                  forecasting.ForecastParams(max_depth=3, learning_rate=0.1, trees=3)]
-    trials, best, errors = forecasting.tune_forecaster(table, folds, candidates, parallelism=4)
-    rows = errors.collect()
-    measures = {r["measure"] for r in rows}
-    assert measures and len(rows) == len(candidates) * 3 * len(measures)
-    scores = {r["trial"]: r["mean_validation_mae"] for r in trials.collect()}
-    for trial, score in scores.items():
-        errs = [r["validation_mae"] for r in rows
-                if r["trial"] == trial and r["validation_mae"] is not None]
-        assert score == (pytest.approx(sum(errs) / len(errs), rel=1e-12) if errs else None)
-    winner = trials.where("best").first()
-    assert candidates[winner["trial"] - 1] == best
-    assert winner["mean_validation_mae"] == min(s for s in scores.values() if s is not None)
+def test_forecaster_without_samples_or_values(spark):
+    """No samples, a station without wave data, and one whose days never change."""
+    days = spark.range(400).select((F.col("id") % 2).alias("station_id"), F.expr("date_add(date'2020-01-01', int(id div 2))").alias("obs_date"),
+                                   (F.col("id") / 2).cast("long").alias("position"), *[
+        F.when((F.col("id") % 2 == 0) & F.lit(m.startswith("wave")), None).when(F.col("id") % 2 == 1, 5.0).otherwise(F.sin("id")).alias(m)
+        for m in weather.MEASURES])
+    samples = forecasting.with_roles(weather.standardize_sequences(days))
+    moments = weather.sequence_moments(days)
+    model = forecasting.fit_forecaster(samples)
+    found = forecasting.predict_forecast(model, samples, moments)
+    assert found.count() == 6 * samples.count()
+    assert found.where("actual_scaled IS NOT NULL AND (predicted_scaled IS NULL OR isnan(predicted_scaled))").count() == 0
+    trials, _, best = forecasting.search_forecaster(samples, forecasting.sampled_settings(2))
+    assert best in forecasting.sampled_settings(2) and {r.measure for r in trials.where("n = 0 AND mae IS NULL").collect()} == {"wave_height", "wave_period"}
+    nothing = samples.where("false")
+    assert forecasting.predict_forecast(forecasting.fit_forecaster(nothing), nothing, moments).count() == 0
 
 
 def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):

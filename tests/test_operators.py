@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from chartwise.functions.scalar import composite_key
 from chartwise.functions.time import elapsed_hours, hour_bucket
 from chartwise.operators import stats
-from chartwise.operators.joins import band_join, expand_hours, interval_lookup
+from chartwise.operators.joins import band_join, centres_near_all, expand_hours, interval_lookup, latest_before
 from chartwise.operators.ordering import hashed_positions, running_totals
 from chartwise.operators.quantiles import exact_medians
 from chartwise.operators.relational import first_per_key, key_violations, last_per_key
@@ -184,3 +185,46 @@ def test_regression_metrics(spark):
     assert out["a"]["mae"] == 0.5 and out["a"]["mape"] == pytest.approx(50.0)
     assert out["a"]["r2"] == pytest.approx(1 - 1 / 2)
     assert out["b"]["mape"] is None
+
+
+def _minutes(rng, n, most):
+    return [dt.datetime(2150, 1, 1) + dt.timedelta(minutes=rng.randrange(most)) for _ in range(n)]
+
+
+def test_interval_lookup_equals_brute_force(spark):
+    """Spans from minutes to years, overlapping, empty and reversed; repeated points and points outside."""
+    rng = random.Random(1)
+    points = [(rng.randrange(3), t) for t in _minutes(rng, 400, 900000)] * 2
+    spans = [(rng.randrange(3), t, t + dt.timedelta(minutes=rng.choice([-5, 0, 1, 59, 60, 961, 5000, 300000, 800000])), i)
+             for i, t in enumerate(_minutes(rng, 60, 600000))]
+    found = interval_lookup(spark.createDataFrame(points, "k int, t timestamp_ntz"),
+                            spark.createDataFrame(spans, "k int, s timestamp_ntz, e timestamp_ntz, v int"), ["k"], "t", "s", "e")
+    want = [(k, t, v) for k, t in points for v in [s[3] for s in spans if s[0] == k and s[1] <= t < s[2]] or [None]]
+    assert Counter((r.k, r.t, r.v) for r in found.collect()) == Counter(want)
+
+
+def test_sweep_equals_brute_force(spark):
+    rng = random.Random(2)
+    kinds = ["low", "drug", "lab", "other"]
+    events = list({(rng.randrange(4), rng.choice(kinds), t) for t in _minutes(rng, 500, 150000)})
+    table = spark.createDataFrame(events, "k int, kind string, t timestamp_ntz")
+    day = dt.timedelta(hours=24)
+    want = {e for e in events if e[1] == "low" and all(
+        any(o[0] == e[0] and o[1] == kind and abs(o[2] - e[2]) <= day for o in events) for kind in ("drug", "lab"))}
+    for block_hours in (24, 100, 1e6):
+        found = centres_near_all(table, ["k"], "t", "kind", "low", ["drug", "lab"], 24, block_hours)
+        assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_latest_value_is_carried_across_blocks(spark):
+    rng = random.Random(3)
+    points = [(rng.randrange(3), t, i) for i, t in enumerate(_minutes(rng, 300, 50000))]
+    values = list({(k, t): (k, t, i) for i, (k, t) in enumerate([(rng.randrange(3), t) for t in _minutes(rng, 12, 50000)] + [p[:2] for p in points[:3]])}.values())
+    found = latest_before(spark.createDataFrame(points, "k int, t timestamp_ntz, i int"),
+                          spark.createDataFrame(values, "k int, at timestamp_ntz, v int"), ["k"], "t", "at", block_hours=10)
+    want = {i: max(((at, v) for kk, at, v in values if kk == k and at <= t), default=None) for k, t, i in points}
+    assert {r.i: r.latest and tuple(r.latest) for r in found.collect()} == want
+    # No window over the points is dealt by the key alone.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    windows = [line for line in plan.splitlines() if " Window [" in line or "+- Window [" in line]
+    assert len(windows) == 2 and sum("_block" in line.split("], [")[1] for line in windows) == 1

@@ -11,8 +11,9 @@ from __future__ import annotations
 import pytest
 
 from chartwise.plans import (
-    cohort, cohort_reports, exploration, keys_only, panel, papers, shock_warning, timeband, weather,
+    cohort, cohort_reports, exploration, keys_only, panel, papers, responses, shock_warning, timeband, weather,
 )
+from chartwise.streaming import shock_alarms
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -36,6 +37,7 @@ CASES = [
     (exploration, "admission_sepsis_report"), (exploration, "patient_timeline"),
     (shock_warning, "shock_onset"), (shock_warning, "shock_warning_samples"),
     (cohort_reports, "cohort_attrition"), (cohort_reports, "scenario_outcomes"),
+    (responses, "infusion_response"), (responses, "readings_with_sofa"), (shock_alarms, "streaming_shock_onset"),
     (weather, "weather_daily_series"), (weather, "weather_null_profile"),
     (weather, "impute_median"), (weather, "autocorrelation"), (weather, "make_sequences"),
     (weather, "chronological_split"), (weather, "standardize_features"),

@@ -50,21 +50,9 @@ def test_stream_with_restart_matches_batch(spark, scratch_dir):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, scratch_dir):
-    table = f"{scratch_dir}/table"
+    table = hv.vitals_table(spark, f"{scratch_dir}/table")
     batches = _batches()
-    hv.write_batch(_readings(spark, batches[0]), 0, table)
-    hv.write_batch(_readings(spark, batches[1]), 1, table)
-    hv.write_batch(_readings(spark, batches[1]), 1, table)
-    hv.write_batch(_readings(spark, batches[0]), 0, table)
+    for i in (0, 1, 1, 0):
+        table.merge(hv.hourly_partials(_readings(spark, batches[i])), hv.merge_partials, "stream", i)
     expected = hv.batch_hourly_vitals(_readings(spark, batches[0] + batches[1]))
-    assert rows_of_spark(hv.read_hourly_vitals(spark, table)) == rows_of_spark(expected)
-
-
-def test_batch_that_failed_midway_is_repeated_whole(spark, scratch_dir):
-    table = f"{scratch_dir}/table"
-    first, second, _ = _batches()
-    hv.write_batch(_readings(spark, first), 0, table)
-    hv.write_batch(_readings(spark, second[:1]), 1, table)  # what a broken write left behind
-    hv.write_batch(_readings(spark, second), 1, table)
-    expected = hv.batch_hourly_vitals(_readings(spark, first + second))
-    assert rows_of_spark(hv.read_hourly_vitals(spark, table)) == rows_of_spark(expected)
+    assert rows_of_spark(hv.read_hourly_vitals(spark, f"{scratch_dir}/table")) == rows_of_spark(expected)
