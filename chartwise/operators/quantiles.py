@@ -1,4 +1,4 @@
-"""Exact medians of whole columns without gathering a column in one task.
+"""Exact medians without gathering a column, or a group, in one task.
 
 ``median()`` in a global aggregate keeps every distinct value of the column
 in one buffer. Here the median is found by histogram refinement: each pass
@@ -12,9 +12,10 @@ median of all non-NULL values.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BINS = 1024
@@ -129,3 +130,36 @@ def exact_medians(df: DataFrame, cols: Sequence[str], bins: int = BINS,
         return result
     finally:
         values.unpersist()
+
+
+def grouped_medians(df: DataFrame, keys: Sequence[str], col: str, name: str = "median", parts: int = 64) -> DataFrame:
+    """Exact, interpolated median of ``col`` per group (NULL and NaN skipped).
+
+    Returns ``keys`` and ``name`` for every group that has a value; NULL is a
+    key like any other. Equal values are counted first. Each group's values are
+    then dealt into ``parts`` ranges at approximate quantiles, and only the
+    ranges that hold the middle ranks are sorted. All groups are handled at once,
+    and nothing reaches the driver.
+    """
+    key = [f"_k{i}" for i in range(len(keys))]
+    values = df.select(*[F.col(k).alias(n) for k, n in zip(keys, key)], F.col(col).cast("double").alias("v"))
+    counts = values.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy(*key, "v").agg(F.count(F.lit(1)).alias("n"))
+
+    def same_group(table: DataFrame, *more: str) -> Column:
+        return reduce(Column.__and__, [F.col(c).eqNullSafe(table[f"{c}_of"]) for c in (*key, *more)])
+
+    cuts = counts.groupBy(*[F.col(k).alias(f"{k}_of") for k in key]).agg(
+        F.percentile_approx("v", [i / parts for i in range(1, parts)], 10 * parts).alias("cuts"))
+    dealt = counts.join(cuts, same_group(cuts)).select(
+        *key, "v", "n", F.size(F.filter("cuts", lambda cut: cut < F.col("v"))).alias("part"))
+    group = Window.partitionBy(*key)
+    sizes = (dealt.groupBy(*key, "part").agg(F.sum("n").alias("size"))
+             .withColumn("upto", F.sum("size").over(group.orderBy("part"))).withColumn("total", F.sum("size").over(group))
+             .withColumn("low", F.expr("(total - 1) div 2")).withColumn("high", F.expr("total div 2"))
+             .where("low < upto AND high >= upto - size")
+             .select(*[F.col(c).alias(f"{c}_of") for c in (*key, "part")], (F.col("upto") - F.col("size")).alias("below"), "low", "high"))
+    last = F.col("below") + F.sum("n").over(Window.partitionBy(*key, "part").orderBy("v"))
+    middle = (dealt.join(sizes, same_group(sizes, "part")).withColumn("last", last)
+              .select(*key, "v", *[((F.col(r) < F.col("last")) & (F.col(r) >= F.col("last") - F.col("n"))).cast("int").alias(r) for r in ("low", "high")]))
+    return middle.where("low + high > 0").groupBy(*key).agg((F.sum(F.col("v") * (F.col("low") + F.col("high"))) / 2).alias(name)).select(
+        *[F.col(n).alias(k) for k, n in zip(keys, key)], name)

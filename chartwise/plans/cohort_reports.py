@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwise import config as cfg
+from chartwise.operators.quantiles import grouped_medians
 from chartwise.operators.relational import compact
 from chartwise.plans import panel as panels
 from chartwise.plans._io import tables
@@ -48,8 +49,8 @@ def scenario_outcomes(cohort: DataFrame, icustays: DataFrame, admissions: DataFr
     """Deaths, mortality and median length of stay per combination of sepsis labels.
 
     A stay whose admission is unknown counts in ``patients`` only, and one
-    without a known end not in the ICU mortality. The exact median keeps one
-    counter per different length of stay, which are far fewer than stays.
+    without a known end not in the ICU mortality. The joined stays are written
+    once, as counts and medians both read them.
     """
     outcomes = icu_outcomes(icustays, admissions).select("stay_id", "outcome", "los_hours").dropDuplicates(["stay_id"])
     stays = icustays.select("stay_id", "hadm_id").dropDuplicates(["stay_id"])
@@ -57,14 +58,16 @@ def scenario_outcomes(cohort: DataFrame, icustays: DataFrame, admissions: DataFr
                                              F.lit(True).alias("admitted"))
     icu_deaths = F.count_if(F.col("outcome") == "died_in_icu")
     hospital_deaths = F.count_if(F.col("expired") == 1)
-    return (cohort.select(*SCENARIO, "stay_id").join(stays, "stay_id", "left")
-            .join(outcomes, "stay_id", "left").join(ends, "hadm_id", "left")
-            .groupBy(*SCENARIO).agg(
+    ended = compact(cohort.select(*SCENARIO, "stay_id").join(stays, "stay_id", "left")
+                    .join(outcomes, "stay_id", "left").join(ends, "hadm_id", "left"))
+    medians = grouped_medians(ended, SCENARIO, "los_hours", "median_los_hours")
+    counts = (ended.groupBy(*SCENARIO).agg(
                 F.count(F.lit(1)).alias("patients"), icu_deaths.alias("icu_deaths"),
                 hospital_deaths.alias("hospital_deaths"),
                 F.try_divide(icu_deaths, F.count_if(F.col("outcome") != "unknown")).alias("icu_mortality"),
-                F.try_divide(hospital_deaths, F.count("admitted")).alias("hospital_mortality"),
-                F.median("los_hours").alias("median_los_hours")))
+                F.try_divide(hospital_deaths, F.count("admitted")).alias("hospital_mortality")))
+    same = reduce(lambda a, b: a & b, [counts[c].eqNullSafe(medians[c]) for c in SCENARIO])
+    return counts.join(medians, same, "left").select(*[counts[c] for c in counts.columns], "median_los_hours")
 
 
 # --- entry points -------------------------------------------------------------

@@ -15,7 +15,7 @@ from chartwise.functions.time import elapsed_hours, hour_bucket
 from chartwise.operators import stats
 from chartwise.operators.joins import band_join, centres_near_all, expand_hours, interval_lookup, latest_before
 from chartwise.operators.ordering import hashed_positions, running_totals
-from chartwise.operators.quantiles import exact_medians
+from chartwise.operators.quantiles import exact_medians, grouped_medians
 from chartwise.operators.relational import first_per_key, key_violations, last_per_key
 from chartwise.operators.timeseries import (
     densify_fill_one_step, fill_previous, resample_stats, rolling_stats,
@@ -228,3 +228,14 @@ def test_latest_value_is_carried_across_blocks(spark):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     windows = [line for line in plan.splitlines() if " Window [" in line or "+- Window [" in line]
     assert len(windows) == 2 and sum("_block" in line.split("], [")[1] for line in windows) == 1
+
+
+@pytest.mark.parametrize("parts", [1, 7, 64])
+def test_grouped_medians_equal_numpy(spark, parts):
+    """Odd and even counts, repeats, infinite and missing values, a NULL key, one group with most rows."""
+    rng = np.random.default_rng(6)
+    groups = {"many": rng.normal(size=3001).tolist(), "even": rng.integers(0, 9, 400).astype(float).tolist(), "two": [1.0, 4.0], None: [7.0],
+              "same": [2.5] * 50, "far": [-1e300, 1e300, float("inf")], "empty": [None, float("nan")]}
+    rows = [(g, 1, v) for g, values in groups.items() for v in [*values, None, float("nan")]]
+    found = grouped_medians(spark.createDataFrame(rows, "g string, n int, v double"), ["g", "n"], "v", parts=parts).collect()
+    assert {r.g: r["median"] for r in found} == {g: np.median(v) for g, v in groups.items() if g != "empty"}
