@@ -231,8 +231,10 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers live on between stages: give back what earlier ones used.
+        pa.default_memory_pool().release_unused()
         bpe = worker_bpe(tokenizer_json)
-        for batch, texts in P.text_slices(batches, max_bytes=8 << 20):
+        for batch, texts in P.text_slices(batches, max_bytes=2 << 20):
             ids, first = bpe.encode(texts)
             decoded = [bpe.decode(ids[a:b]) for a, b in zip(first[:-1], first[1:])]
             yield pa.RecordBatch.from_arrays(
