@@ -12,6 +12,7 @@ import pytest
 
 from chartwise.plans import (
     cohort, cohort_reports, exploration, keys_only, panel, papers, responses, shock_warning, timeband, weather,
+    weather_reports,
 )
 from chartwise.streaming import shock_alarms
 from tests.oracle import assert_same, duck
@@ -38,6 +39,7 @@ CASES = [
     (shock_warning, "shock_onset"), (shock_warning, "shock_warning_samples"),
     (cohort_reports, "cohort_attrition"), (cohort_reports, "scenario_outcomes"),
     (responses, "infusion_response"), (responses, "readings_with_sofa"), (shock_alarms, "streaming_shock_onset"),
+    (weather_reports, "storm_episodes"), (weather_reports, "weather_seasonality"),
     (weather, "weather_daily_series"), (weather, "weather_null_profile"),
     (weather, "impute_median"), (weather, "autocorrelation"), (weather, "make_sequences"),
     (weather, "chronological_split"), (weather, "standardize_features"),
