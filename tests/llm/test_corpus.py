@@ -113,7 +113,7 @@ def test_quality_learns_and_scores_odd_texts(spark, docs, empty):
     assert quality.keep_good(empty, labels).columns == empty.columns
 
 
-def test_language_model_counts_and_sums_to_one(docs):
+def test_language_model_counts(docs):
     rows = by_id(language_model.language_scores(docs))
     split = [re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [None] for t in ODD]
     counts = Counter(w for i, ws in enumerate(split) if not rows[i].held_out for w in ws)
@@ -122,18 +122,47 @@ def test_language_model_counts_and_sums_to_one(docs):
         base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words)
         assert rows[i].base_score == pytest.approx(base) and rows[i].n_tokens == len(words)
         assert rows[i].train_tokens == total and math.isfinite(rows[i].score)
+
+
+def test_language_scores_equal_a_plain_backoff_model(spark):
+    """Every pair of words counts, whether its arc is broadcast or looked up."""
+    rng = np.random.default_rng(5)
+    names = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choice(names, 12, p=np.arange(60, 0, -1) / 1830)) + f" once{i}" * (i % 3) for i in range(80)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn(
+        "learn", ~language_model.held_out())
+    learnt = {r.doc_id for r in table.where("learn").collect()}
+    words = [t.split() + ["</s>"] for t in texts]
+    single = Counter(w for i in learnt for w in words[i])
+    total, once = sum(single.values()), sum(n == 1 for n in single.values())
+    kind = {w: w if n > 1 else "<rare>" for w, n in single.items()}  # words seen once continue as one class
+    after = Counter((a, kind[b]) for i in learnt for a, b in zip(["</s>"] + words[i], words[i]))
+    classes = Counter()
+    for w, n in single.items():
+        classes[kind[w]] += n
+    unseen = (once + 1) / (max(once, 1) + once + 2)
+
+    def chance(a, b):
+        b_kind = kind.get(b, "<rare>")
+        short = (classes[b_kind] + (b_kind in ("<rare>", "</s>"))) / (total + 2)
+        share = 0.8 * single[a] ** -0.2 if single[a] else 1
+        out = share * short + (1 - share) * after[a, b_kind] / max(single[a], 1)
+        return out if b_kind != "<rare>" else out * ((1 - unseen) / max(once, 1) if b in single else unseen)
+
+    for hot in (language_model.HOT_PAIR, 0.01, 1.0):
+        rows = by_id(language_model.score_texts(table, hot_pair=hot))
+        for i, text in enumerate(words):
+            assert rows[i].score == pytest.approx(
+                sum(math.log10(chance(a, b)) for a, b in zip(["</s>"] + text, text))), (hot, i)
+
+
+def test_language_model_reads_long_texts_in_lanes():
     vocabulary = language_model.Vocabulary(np.array([5, 9], np.uint64), np.array([6, 3]), np.array([2, 3]), 4, 12, 3, 3, 0)
     model = language_model.build_automaton(np.array([1 * 4 + 2, 2 * 4 + 3, 2 * 4 + 1]), np.array([3, 2, 2]), vocabulary)
-    for state in range(len(model.backoff)):
-        weights = model.step(np.full(4, state), np.arange(4))[0]
-        assert (10**weights).sum() == pytest.approx(1)
-    # Lanes give what one pass gives.
     token = np.random.default_rng(0).integers(0, 4, 1000)
-    state, one = np.array([model.start]), 0.0
-    for t in token:
-        weight, state = model.step(state, np.array([t]))
-        one += weight[0]
-    assert model.score(token, np.array([0, 1000]))[0] == pytest.approx(one)
+    weights, failed = model.step(np.append(language_model.END, token[:-1]), token)
+    found = model.score(token, np.array([0, 1000]))
+    assert found[0][0] == pytest.approx(weights.sum()) and (found[1] == failed).all()
 
 
 def test_language_scores_without_training_texts(spark):
