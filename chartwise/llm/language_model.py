@@ -31,6 +31,7 @@ GROUP = 4_000_000  # running pairs that are counted in one group
 RARE, END = 0, 1  # the first two tokens
 TOKEN_BITS = 23  # enough for the words that can have the share KNOWN_COUNT
 RARE_CONTEXT = 1 << 39  # contexts from here on are hashes of rare words
+SLICE = 4 << 20  # bytes of text that are scored at a time
 LANE = 128  # long texts are scored in stretches of so many tokens
 
 
@@ -257,7 +258,7 @@ def score_texts(texts: DataFrame, hot_pair: float = HOT_PAIR) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, automaton = model.value
-        for batch, part in P.text_slices(batches):
+        for batch, part in P.text_slices(batches, max_bytes=SLICE):
             words = P.lower_words(part)
             n = len(part)
             owner = np.repeat(np.arange(n), np.diff(words.first))
@@ -285,7 +286,7 @@ def score_texts(texts: DataFrame, hot_pair: float = HOT_PAIR) -> DataFrame:
             pairs, group = pairs_to_count(words, token, at, groups)
             learnt = batch.column("learn").to_numpy(zero_copy_only=False)[text]
             part = 2 * group + learnt
-            order = np.lexsort((pairs, part))
+            order = np.argsort(part, kind="stable")
             parts, begins = np.unique(part[order], return_index=True)
             offsets = np.append(begins, len(order)).astype(np.int32)
             yield filled(
