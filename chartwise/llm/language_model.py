@@ -222,8 +222,8 @@ SCORED = {
     "row": ("long", pa.int64()), "doc_id": ("long", pa.int64()), "n_tokens": ("long", pa.int64()),
     "known": ("long", pa.int64()), "base": ("double", pa.float64()), "score": ("double", pa.float64()),
     "words": ("array<long>", pa.list_(pa.int64())), "times": ("array<int>", pa.list_(pa.int32())),
-    "part": ("long", pa.int64()), "learn": ("boolean", pa.bool_()),
-    "pairs": ("array<long>", pa.list_(pa.int64())), "rows": ("array<long>", pa.list_(pa.int64())),
+    "part": ("long", pa.int64()), "learn": ("boolean", pa.bool_()), "slice": ("long", pa.int64()),
+    "pairs": ("array<long>", pa.list_(pa.int64())), "texts": ("array<int>", pa.list_(pa.int32())),
 }
 
 
@@ -289,26 +289,42 @@ def score_texts(texts: DataFrame, hot_pair: float = HOT_PAIR) -> DataFrame:
             order = np.argsort(part, kind="stable")
             parts, begins = np.unique(part[order], return_index=True)
             offsets = np.append(begins, len(order)).astype(np.int32)
+            row = batch.column("row").to_numpy()
             yield filled(
-                [pa.array(parts // 2), pa.array(parts % 2 == 1), pa.ListArray.from_arrays(offsets, pa.array(pairs[order])),
-                 pa.ListArray.from_arrays(offsets, batch.column("row").take(pa.array(text[order])))],
-                ["part", "learn", "pairs", "rows"])
+                [pa.array(parts // 2), pa.array(parts % 2 == 1), pa.array(np.full(len(parts), row[0])),
+                 pa.ListArray.from_arrays(offsets, pa.array(pairs[order])),
+                 pa.ListArray.from_arrays(offsets, pa.array((row - row[0]).astype(np.int32)[text[order]]))],
+                ["part", "learn", "slice", "pairs", "texts"])
 
     written = staged(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "learn").mapInArrow(
-        run, ", ".join(f"{name} {kind}" for name, (kind, _) in SCORED.items())), "scored-texts")
+        run, ", ".join(f"{name} {kind}" for name, (kind, _) in SCORED.items())), "scored-texts", "zstd")
     first = written.where("part IS NULL").select("row", "doc_id", "n_tokens", "known", "base", "score", "words", "times")
 
     def correct(table: pa.Table) -> pa.Table:
+        """Count a group's pairs; a row per slice holds what its texts' scores lack."""
         _, automaton = model.value
-        pairs, rows = table.column("pairs").combine_chunks(), table.column("rows").combine_chunks()
-        learnt = np.repeat(table.column("learn").to_numpy(), pairs.value_lengths().to_numpy())
+        pairs, texts = table.column("pairs").combine_chunks(), table.column("texts").combine_chunks()
+        sizes = pairs.value_lengths().to_numpy()
+        learnt = np.repeat(table.column("learn").to_numpy(), sizes)
         pairs, own = np.unique(pairs.flatten().to_numpy(), return_inverse=True)
         more = automaton.corrections(pairs, np.bincount(own, learnt))
-        rows, text = np.unique(rows.flatten().to_numpy(), return_inverse=True)
-        return pa.table({"row": rows, "more_pairs": np.bincount(text, more[own])})
-
-    corrected = written.where("part IS NOT NULL").select("part", "learn", "pairs", "rows").groupBy("part").applyInArrow(
-        correct, "row long, more_pairs double").groupBy("row").agg(F.sum("more_pairs").alias("more_pairs"))
+        # Texts are numbered through the table, so that a slice's texts stay together.
+        slices, where = np.unique(table.column("slice").to_numpy(), return_inverse=True)
+        texts, own_text = np.unique((np.repeat(where, sizes) << 32) + texts.flatten().to_numpy(), return_inverse=True)
+        offsets = np.searchsorted(texts >> 32, np.arange(len(slices) + 1)).astype(np.int32)
+        return pa.table({
+            "slice": slices, "texts": pa.ListArray.from_arrays(offsets, pa.array((texts & 0xFFFFFFFF).astype(np.int32))),
+            "more": pa.ListArray.from_arrays(offsets, pa.array(np.bincount(own_text, more[own])))})
+
+    def add_up(table: pa.Table) -> pa.Table:
+        texts, own = np.unique(table.column("texts").combine_chunks().flatten().to_numpy(), return_inverse=True)
+        more = table.column("more").combine_chunks().flatten().to_numpy()
+        return pa.table({"row": table.column("slice")[0].as_py() + texts.astype(np.int64),
+                         "more_pairs": np.bincount(own, more)})
+
+    corrected = (written.where("part IS NOT NULL").select("part", "learn", "slice", "pairs", "texts")
+                 .groupBy("part").applyInArrow(correct, "slice long, texts array<int>, more array<double>")
+                 .groupBy("slice").applyInArrow(add_up, "row long, more_pairs double"))
     count, n = F.coalesce(F.col("count"), F.lit(0)), F.col("n")
     rest = (first.select("row", F.explode(F.arrays_zip("words", "times")).alias("w"))
             .select("row", F.col("w.words").alias("word"), F.col("w.times").alias("n"))

@@ -170,6 +170,7 @@ def test_language_scores_without_training_texts(spark):
     row = language_model.language_scores(spark.createDataFrame([(held, "two words")], "doc_id long, text string")).first()
     assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (True, 3, 0, 0)
     assert row.base_score == 0 and math.isfinite(row.score)
+    assert language_model.language_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
 @pytest.mark.parametrize("clash", [False, True])
