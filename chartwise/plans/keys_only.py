@@ -18,7 +18,7 @@ from chartwise.plans._io import tables
 from chartwise.plans.cohort import adult_patients, first_stays
 
 
-def _adult_long_first_stays(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
+def adult_long_first_stays(patients: DataFrame, admissions: DataFrame, icustays: DataFrame,
                             min_hours: float) -> DataFrame:
     adults = adult_patients(patients, admissions)
     first = first_stays(icustays.join(adults, "subject_id", "left_semi"))
@@ -32,7 +32,7 @@ def adult_stays_24h(patients: DataFrame, admissions: DataFrame, icustays: DataFr
     The first stay is chosen before the length test; a short first stay is
     not replaced by a later one.
     """
-    return _adult_long_first_stays(patients, admissions, icustays, min_hours).select(
+    return adult_long_first_stays(patients, admissions, icustays, min_hours).select(
         "subject_id", "stay_id")
 
 
@@ -40,7 +40,7 @@ def sepsis_stays(patients: DataFrame, admissions: DataFrame, icustays: DataFrame
                  sepsis3: DataFrame, grace_hours: float = cfg.NEW_ONSET_GRACE_HOURS) -> DataFrame:
     """Adult 24-hour stays with a septic episode, and whether some septic
     episode began more than ``grace_hours`` after admission (``new_onset``)."""
-    stays = _adult_long_first_stays(patients, admissions, icustays, cfg.LONG_STAY_HOURS)
+    stays = adult_long_first_stays(patients, admissions, icustays, cfg.LONG_STAY_HOURS)
     septic = sepsis3.where(F.col("sepsis3")).select("stay_id", "sofa_time")
     late = F.coalesce(elapsed_hours("intime", "sofa_time") > grace_hours, F.lit(False))
     return (stays.select("subject_id", "stay_id", "intime").join(septic, "stay_id", "inner")
