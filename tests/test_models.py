@@ -3,6 +3,7 @@ and the forecaster search must report scores that are its folds' mean errors."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ def test_forecaster_without_samples_or_values(spark):
     assert forecasting.predict_forecast(forecasting.fit_forecaster(nothing), nothing, moments).count() == 0
 
 
+def test_forecaster_inputs_of_no_samples():
+    params = forecasting.DEFAULT_PARAMS
+    assert params.inputs(np.zeros((0, 30, len(weather.MEASURES)))).shape == (0, params.size())
+
+
 def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):
     out = shock_warning.run_shock_warning_job(spark, f"{data_dir}/sf0.01", scratch_dir)
     samples = spark.read.parquet(f"{scratch_dir}/shock_warning_samples")
