@@ -63,6 +63,12 @@ def test_forecaster_inputs_of_no_samples():
     assert params.inputs(np.zeros((0, 30, len(weather.MEASURES)))).shape == (0, params.size())
 
 
+def test_forecaster_fits_without_validation_days(spark, data_dir):
+    samples, _ = forecasting.prepared_sequences(spark, f"{data_dir}/sf0.001")
+    model = forecasting.fit_forecaster(samples.where("split = 'test'"))
+    assert model.shares.tolist() == [0.0] * len(weather.MEASURES)
+
+
 def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):
     out = shock_warning.run_shock_warning_job(spark, f"{data_dir}/sf0.01", scratch_dir)
     samples = spark.read.parquet(f"{scratch_dir}/shock_warning_samples")
