@@ -4,6 +4,7 @@ and the forecaster search must report scores that are its folds' mean errors."""
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
@@ -69,6 +70,12 @@ def test_forecaster_fits_without_validation_days(spark, data_dir):
     assert model.shares.tolist() == [0.0] * len(weather.MEASURES)
 
 
+def test_forecaster_works_on_small_slices():
+    days = [[0.5] * len(weather.MEASURES)]
+    batch = pa.RecordBatch.from_pydict({"x": [days * 30] * 2500, "y": days * 2500})
+    assert [len(x) for _, x, _, _ in forecasting._samples(iter([batch]))] == [1024, 1024, 452]
+
+
 def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):
     out = shock_warning.run_shock_warning_job(spark, f"{data_dir}/sf0.01", scratch_dir)
     samples = spark.read.parquet(f"{scratch_dir}/shock_warning_samples")
