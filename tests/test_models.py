@@ -70,6 +70,15 @@ def test_forecaster_fits_without_validation_days(spark, data_dir):
     assert model.shares.tolist() == [0.0] * len(weather.MEASURES)
 
 
+def test_forecaster_samples_are_dealt_by_rows(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    whole, _ = forecasting.prepared_sequences(spark, root)
+    monkeypatch.setattr(forecasting, "TASK_ROWS", 100)
+    dealt, _ = forecasting.prepared_sequences(spark, root)
+    assert dealt.rdd.getNumPartitions() == 8  # 731 days
+    assert rows_of_spark(dealt) == rows_of_spark(whole)
+
+
 def test_forecaster_works_on_small_slices():
     days = [[0.5] * len(weather.MEASURES)]
     batch = pa.RecordBatch.from_pydict({"x": [days * 30] * 2500, "y": days * 2500})
