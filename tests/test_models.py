@@ -85,6 +85,13 @@ def test_forecaster_works_on_small_slices():
     assert [len(x) for _, x, _, _ in forecasting._samples(iter([batch]))] == [1024, 1024, 452]
 
 
+def test_classifier_rows_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(classification, "TASK_ROWS", 100)
+    days = spark.range(550).select(F.col("id").alias("station_id"), F.lit("2020-01-01").cast("date").alias("obs_date"))
+    table = classification._dealt(days.coalesce(1))
+    assert table.rdd.getNumPartitions() == 6 and rows_of_spark(table) == rows_of_spark(days)
+
+
 def test_shock_warning_job_scores_unseen_patients(spark, data_dir, scratch_dir):
     out = shock_warning.run_shock_warning_job(spark, f"{data_dir}/sf0.01", scratch_dir)
     samples = spark.read.parquet(f"{scratch_dir}/shock_warning_samples")
