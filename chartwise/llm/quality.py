@@ -24,6 +24,8 @@ STATISTICS = (
     "lone_marks", "marked_words", "most_frequent_word",
 )
 
+SLICE_BYTES = 2 << 20  # Text that a task works on at once; its arrays take many times as much memory.
+
 SYMBOL = P.BYTE_CLASS >= P.PUNCT
 SYMBOL[list(b".,;:!?-\"()'")] = False
 
@@ -146,7 +148,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``statistics`` of ``docs`` (``doc_id, text``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in P.text_slices(batches, max_bytes=8 << 20):
+        for batch, texts in P.text_slices(batches, max_bytes=SLICE_BYTES):
             found = statistics(texts)
             at = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(STATISTICS))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(at, pa.array(found.ravel()))],
@@ -176,7 +178,7 @@ def score(docs: DataFrame, forest: Forest) -> DataFrame:
     """``doc_id, score`` for every row of ``docs`` (``doc_id, text``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in P.text_slices(batches, max_bytes=8 << 20):
+        for batch, texts in P.text_slices(batches, max_bytes=SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(forest.score(statistics(texts)))], ["doc_id", "score"])
 
@@ -208,7 +210,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFra
     forest = train(texts, labels.where(~held_out()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, part in P.text_slices(batches, text, max_bytes=8 << 20):
+        for batch, part in P.text_slices(batches, text, max_bytes=SLICE_BYTES):
             yield batch.filter(pa.array(forest.score(statistics(part)) >= 0.5))
 
     return docs.mapInArrow(run, docs.schema)
