@@ -79,6 +79,11 @@ def test_forecaster_samples_are_dealt_by_rows(spark, data_dir, monkeypatch):
     assert rows_of_spark(dealt) == rows_of_spark(whole)
 
 
+def test_forecaster_plans_over_written_days(spark, data_dir):
+    samples, moments = forecasting.prepared_sequences(spark, f"{data_dir}/sf0.001")
+    assert samples.inputFiles() == moments.inputFiles() == []
+
+
 def test_forecaster_works_on_small_slices():
     days = [[0.5] * len(weather.MEASURES)]
     batch = pa.RecordBatch.from_pydict({"x": [days * 30] * 2500, "y": days * 2500})
